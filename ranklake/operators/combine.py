@@ -76,17 +76,11 @@ def combine(
 
 def eligible_list_days(status: DataFrame) -> DataFrame:
     """``(list, day)`` where both feeds have a counted run and neither failed."""
-    ok = status.groupBy("list", "day").agg(
-        F.count_if((F.col("source") == "MAL") & ~F.col("failed")).alias("mal_ok"),
-        F.count_if((F.col("source") == "ANI") & ~F.col("failed")).alias("ani_ok"),
-    )
-    return ok.where((F.col("mal_ok") > 0) & (F.col("ani_ok") > 0)).select("list", "day")
+    return status.where(F.col("eligible")).select("list", "day").distinct()
 
 
-def combine_feeds(rows: DataFrame, status: DataFrame, run_ts: str | None) -> DataFrame:
-    """Combined rows of every eligible list-day from both feeds' rows and status."""
-    eligible = eligible_list_days(status)
-    rows = rows.join(eligible, JOIN_KEYS, "left_semi")
+def combine_feeds(rows: DataFrame, run_ts: str | None) -> DataFrame:
+    """Combined rows from feed rows already restricted to eligible list-days."""
     rest = rows.where(F.col("source") == "MAL")
     graphql = rows.where(F.col("source") == "ANI")
     return combine(rest, graphql, run_ts)

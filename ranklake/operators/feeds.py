@@ -9,12 +9,12 @@ is unanswered or malformed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranklake.functions.arrays import array_pluck, first_match
 from ranklake.functions.json import field, field_absent, field_missing, field_number
-from ranklake.operators.pages import DEFAULT_CAP, RUN_KEYS, PageReading
+from ranklake.operators.pages import DEFAULT_CAP, REPORT_COLUMNS, RUN_KEYS, PageReading
 
 FEED_COLUMNS = ["list", "day", "id", "title", "averageScore", "genres", "ranking"]
 
@@ -94,13 +94,45 @@ class Feeds:
     """Capped, ranked, normalised feeds of landed pages, with per-list-day status.
 
     ``pages`` may hold one or both sources; filters on ``source`` or ``day``
-    applied before construction reach the Parquet scan.
+    applied before construction reach the Parquet scan.  Run failure and
+    list-day eligibility are window flags on the read plan, so every output
+    derives from one partitioning of the counted pages.
     """
 
     def __init__(self, pages: DataFrame, cap: int | None = DEFAULT_CAP):
         self.reading = PageReading(pages, cap)
-        kept = self.reading.kept_items()
-        self.kept = kept.withColumn("invalid_field", first_invalid_field(F.col("item")))
+        plan = self.reading.plan
+        invalid_here = F.when(
+            F.col("read"), F.exists(F.col("kept"), lambda x: first_invalid_field(x).isNotNull())
+        )
+        run = Window.partitionBy("list", "day", "source", "run_id")
+        list_day = Window.partitionBy("list", "day")
+        ok = ~F.col("failed")
+        self.plan = (
+            plan.withColumn("item_failed", F.coalesce(F.max(invalid_here).over(run), F.lit(False)))
+            .withColumn("failed", F.col("page_failed") | F.col("item_failed"))
+            .withColumn(
+                "eligible",
+                F.max((F.col("source") == "MAL") & ok).over(list_day) & F.max((F.col("source") == "ANI") & ok).over(list_day),
+            )
+        )
+
+    def _kept(self) -> DataFrame:
+        exploded = self.plan.where(F.col("read")).select(
+            *RUN_KEYS,
+            "run_id",
+            "page",
+            "offset",
+            "failed",
+            "eligible",
+            F.posexplode("kept").alias("pos", "item"),
+        )
+        return exploded.withColumn("ranking", (F.col("offset") + F.col("pos") + 1).cast("long")).drop("offset")
+
+    @property
+    def kept(self) -> DataFrame:
+        """Kept items before validation, with ``invalid_field``, ``failed`` and ``eligible``."""
+        return self._kept().withColumn("invalid_field", first_invalid_field(F.col("item")))
 
     def invalid_items(self) -> DataFrame:
         """Kept items that lack a required field, with their raw JSON text."""
@@ -118,26 +150,25 @@ class Feeds:
     def status(self) -> DataFrame:
         """One row per ``(source, list, day)`` with a counted run.
 
-        The stop report plus ``item_failed`` (a kept item lacks a required
-        field), ``failed`` and ``rows`` (kept items of a non-failed list-day).
+        The stop report plus ``item_failed``, ``failed``, ``eligible`` (both
+        feeds of the list-day usable) and ``rows`` (kept items of a
+        non-failed list-day).
         """
-        item_failed = (
-            self.kept.where(F.col("invalid_field").isNotNull())
-            .select(*RUN_KEYS)
-            .distinct()
-            .withColumn("item_failed", F.lit(True))
-        )
-        report = self.reading.report.join(item_failed, RUN_KEYS, "left")
-        report = report.withColumn("item_failed", F.coalesce(F.col("item_failed"), F.lit(False)))
-        failed = F.col("page_failed") | F.col("item_failed")
-        return report.withColumn("failed", failed).withColumn(
-            "rows", F.when(F.col("failed"), F.lit(0)).otherwise(F.col("items_kept")).cast("long")
+        first = self.plan.where(F.col("page_no") == 1)
+        return first.select(
+            *RUN_KEYS,
+            *REPORT_COLUMNS,
+            "item_failed",
+            "failed",
+            "eligible",
+            F.when(F.col("failed"), F.lit(0)).otherwise(F.col("items_kept")).cast("long").alias("rows"),
         )
 
-    def rows(self, with_source: bool = True) -> DataFrame:
-        """Normalised rows of non-failed list-days."""
-        failed = self.status().where(F.col("failed")).select(*RUN_KEYS)
-        good = self.kept.join(failed, RUN_KEYS, "left_anti")
+    def rows(self, with_source: bool = True, eligible_only: bool = False) -> DataFrame:
+        """Normalised rows of non-failed list-days (of list-days usable in both feeds, if asked)."""
+        good = self._kept().where(~F.col("failed"))
+        if eligible_only:
+            good = good.where(F.col("eligible"))
         cols = (["source"] if with_source else []) + ["list", "day"]
         return good.select(*cols, *normalize(F.col("item")), "ranking")
 

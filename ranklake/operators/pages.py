@@ -4,9 +4,16 @@ A crawl (``run_id``) requests the pages of one ranked list for one day.  The
 run that counts for a ``(source, list, day)`` is the one that started last
 (ties: larger ``run_id``).  Its pages are read from page 1 up; reading ends
 once ``cap`` items are held, or before the first page that is missing or
-unusable.  The sequential answer is recovered without sequential fetching:
-per-page metadata is small, so a window over the pages of one run gives each
-page's item offset and whether it was read.
+unusable.
+
+Plan shape.  Counted runs are picked with a partial aggregate over a few
+small columns and applied as a semi-join, so other crawls (a hot list may be
+crawled many times a day) never reach a shuffle.  The counted pages are then
+hash-partitioned once by ``(list, day)``: removing copies, the per-run read
+window, run-level flags and the list-day eligibility of both feeds all
+cluster on supersets of those keys and reuse that one exchange.  A list-day
+holds at most a few counted pages per feed, so no task receives more than
+its own list-day.
 """
 
 from __future__ import annotations
@@ -45,7 +52,7 @@ def page_state(status: Column, parsed: Column, items: Column) -> Column:
 def with_items(pages: DataFrame) -> DataFrame:
     """Adds the parsed item array (``items``), its length and the page outcome.
 
-    Only answered pages (status 200) are parsed.
+    Only answered pages (status 200) are parsed; ``body`` is dropped.
     """
     parsed = F.when(F.col("status") == F.lit(200), parse_body(F.col("body")))
     return (
@@ -58,11 +65,7 @@ def with_items(pages: DataFrame) -> DataFrame:
 
 
 def counted_runs(pages: DataFrame) -> DataFrame:
-    """The counted run of every ``(source, list, day)``, with the number of runs seen.
-
-    A partial aggregate: map-side combining keeps a hot list (many crawls of
-    one list-day) from concentrating rows in one task.
-    """
+    """The counted run of every ``(source, list, day)``, with the number of runs seen."""
     latest = F.max(F.struct("run_started_at", "run_id"))
     return pages.groupBy(*RUN_KEYS).agg(
         latest["run_id"].alias("run_id"),
@@ -71,122 +74,122 @@ def counted_runs(pages: DataFrame) -> DataFrame:
     )
 
 
+def counted_run_ids(pages: DataFrame) -> DataFrame:
+    """``(source, list, day, run_id)`` of every counted run (a partial aggregate)."""
+    latest = F.max(F.struct("run_started_at", "run_id"))
+    return pages.groupBy(*RUN_KEYS).agg(latest["run_id"].alias("run_id"))
+
+
 def counted_pages(pages: DataFrame) -> DataFrame:
-    """Rows of counted runs only, one per ``fetch_id``."""
-    runs = pages.groupBy(*RUN_KEYS).agg(F.max(F.struct("run_started_at", "run_id"))["run_id"].alias("run_id"))
-    return dedup_pages(pages.join(runs, RUN_KEYS + ["run_id"], "left_semi"))
+    """Rows of counted runs, one per fetch, hash-partitioned by ``(list, day)``."""
+    runs = counted_run_ids(pages.select(*RUN_KEYS, "run_id", "run_started_at"))
+    counted = pages.join(runs, RUN_KEYS + ["run_id"], "left_semi").repartition("list", "day")
+    return counted.dropDuplicates(["list", "day", "source", "run_id", "fetch_id"])
 
 
-def read_plan(meta: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFrame:
-    """Marks which pages of each counted run are read, and the item offset of each.
+def _run_window() -> Window:
+    return Window.partitionBy("list", "day", "source", "run_id")
 
-    ``meta`` holds one row per page of a counted run: the run keys, ``run_id``,
-    ``page``, ``fetch_id``, ``status``, ``state`` and ``n_items``.  Adds
-    ``offset`` (items held before the page), ``ends`` (reading ends at this
-    row), ``end_reason``, ``end_page`` and ``read``.  ``cap=None`` reads
-    without an item cap.
+
+def read_plan(pages: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFrame:
+    """Marks which pages of each counted run are read, with run-level results.
+
+    ``pages`` holds one row per page of a counted run with ``state``,
+    ``n_items`` and ``items``.  Adds per page: ``offset`` (items held before
+    it), ``ends`` (reading ends at this row), ``read`` and ``kept`` (its
+    items within the cap); per run: ``pages_used``, ``items_seen``,
+    ``items_kept``, ``reason``, ``stop_page``, ``stop_status`` and
+    ``page_failed``.  ``cap=None`` reads without an item cap.
     """
-    by_run = Window.partitionBy(*RUN_KEYS, "run_id").orderBy("page", "fetch_id")
-    before = by_run.rowsBetween(Window.unboundedPreceding, -1)
-    upto = by_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rn = F.row_number().over(by_run)
-    offset = F.coalesce(F.sum(F.when(F.col("state") == "ok", F.col("n_items"))).over(before), F.lit(0))
+    run = _run_window()
+    by_page = run.orderBy("page", "fetch_id")
+    before = by_page.rowsBetween(Window.unboundedPreceding, -1)
+    upto = by_page.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ok_items = F.when(F.col("state") == "ok", F.col("n_items"))
     capped = (F.col("offset") >= F.lit(cap)) if cap is not None else F.lit(False)
-    gap = F.col("page") != F.col("_rn")
-    ends = capped | gap | (F.col("state") != F.lit("ok"))
-    return (
-        meta.where(F.col("page") >= 1)
-        .withColumn("_rn", rn)
-        .withColumn("offset", offset.cast("long"))
-        .withColumn("ends", ends)
+    gap = F.col("page") != F.col("page_no")
+    plan = (
+        pages.where(F.col("page") >= 1)
+        .withColumn("page_no", F.row_number().over(by_page))
+        .withColumn("offset", F.coalesce(F.sum(ok_items).over(before), F.lit(0)).cast("long"))
+        .withColumn("ends", capped | gap | (F.col("state") != F.lit("ok")))
         .withColumn(
             "end_reason",
             F.when(capped, F.lit("cap")).when(gap, F.lit("missing")).when(F.col("ends"), F.col("state")),
         )
         .withColumn(
             "end_page",
-            F.when(capped, F.lit(None).cast("int")).when(gap, F.col("_rn").cast("int")).when(F.col("ends"), F.col("page")),
+            F.when(capped, F.lit(None).cast("int"))
+            .when(gap, F.col("page_no").cast("int"))
+            .when(F.col("ends"), F.col("page")),
         )
         .withColumn("read", F.sum(F.col("ends").cast("int")).over(upto) == 0)
-        .drop("_rn")
     )
-
-
-def stop_report(plan: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFrame:
-    """Where reading of each counted run stopped, and why.
-
-    One row per ``(source, list, day)``: ``run_id``, ``pages_used``,
-    ``items_seen`` (items on pages read), ``items_kept``, ``stop_page``,
-    ``reason``, ``stop_status`` and ``page_failed`` (the GraphQL feed fails a
-    list-day on an unanswered request, a body that is not JSON or a body
-    without the item array; the REST feed never fails on a page).
-    """
+    keep = F.col("n_items") if cap is None else F.least(F.col("n_items"), F.lit(cap) - F.col("offset"))
+    plan = plan.withColumn(
+        "kept", F.when(F.col("read"), F.slice(F.col("items"), 1, F.greatest(keep, F.lit(0)).cast("int")))
+    )
     first_end = F.min_by(F.struct("end_reason", "end_page", "status"), F.when(F.col("ends"), F.col("page")))
-    agg = plan.groupBy(*RUN_KEYS, "run_id").agg(
-        F.sum(F.col("read").cast("long")).alias("pages_used"),
-        F.coalesce(F.sum(F.when(F.col("read"), F.col("n_items"))), F.lit(0)).cast("long").alias("items_seen"),
-        first_end.alias("_end"),
-        F.max(F.col("ends")).alias("_any_end"),
+    plan = (
+        plan.withColumn("pages_used", F.sum(F.col("read").cast("long")).over(run))
+        .withColumn("items_seen", F.coalesce(F.sum(F.when(F.col("read"), F.col("n_items"))).over(run), F.lit(0)))
+        .withColumn("_end", first_end.over(run))
     )
     reached = (F.col("items_seen") >= F.lit(cap)) if cap is not None else F.lit(False)
-    reason = F.when(reached, F.lit("cap")).when(F.col("_any_end"), F.col("_end.end_reason")).otherwise(F.lit("missing"))
+    has_end = F.col("_end.end_reason").isNotNull()
+    reason = F.when(reached, F.lit("cap")).when(has_end, F.col("_end.end_reason")).otherwise(F.lit("missing"))
     stop_page = (
         F.when(reached, F.lit(None).cast("int"))
-        .when(F.col("_any_end"), F.col("_end.end_page"))
+        .when(has_end, F.col("_end.end_page"))
         .otherwise((F.col("pages_used") + 1).cast("int"))
     )
-    stop_status = F.when(F.col("_any_end") & ~reached, F.col("_end.status"))
-    kept = F.least(F.col("items_seen"), F.lit(cap)) if cap is not None else F.col("items_seen")
-    out = (
-        agg.withColumn("reason", reason)
+    kept_total = F.least(F.col("items_seen"), F.lit(cap)) if cap is not None else F.col("items_seen")
+    plan = (
+        plan.withColumn("items_seen", F.col("items_seen").cast("long"))
+        .withColumn("items_kept", kept_total.cast("long"))
+        .withColumn("reason", reason)
         .withColumn("stop_page", stop_page.cast("int"))
-        .withColumn("stop_status", stop_status)
-        .withColumn("items_kept", kept.cast("long"))
+        .withColumn("stop_status", F.when(has_end & ~reached, F.col("_end.status")))
+        .drop("_end")
     )
     page_failed = (F.col("source") == F.lit("ANI")) & (
-        ((F.col("reason") == "status") & F.col("stop_status").isNull())
-        | F.col("reason").isin("not_json", "no_array")
-    )
-    return out.withColumn("page_failed", page_failed).select(
-        *RUN_KEYS,
-        "run_id",
-        "pages_used",
-        "items_seen",
-        "items_kept",
-        "stop_page",
-        "reason",
-        "stop_status",
-        "page_failed",
+        ((F.col("reason") == "status") & F.col("stop_status").isNull()) | F.col("reason").isin("not_json", "no_array")
     )
+    return plan.withColumn("page_failed", page_failed)
+
+
+REPORT_COLUMNS = [
+    "run_id",
+    "pages_used",
+    "items_seen",
+    "items_kept",
+    "stop_page",
+    "reason",
+    "stop_status",
+    "page_failed",
+]
 
 
 class PageReading:
-    """Reading of the counted runs of a set of landed pages.
+    """Reading of the counted runs of a set of landed pages (one or both feeds).
 
-    ``pages`` holds one or both feeds.  ``plan`` is the per-page read plan,
-    ``report`` the per-run stop report, and ``kept_items`` the items of the
-    pages read, ranked from 1 by position and cut at ``cap``.
+    ``plan`` is the per-page read plan; ``report`` has one row per counted
+    run; ``kept_items`` the items of the pages read, ranked from 1 by
+    position and cut at ``cap``.
     """
 
     def __init__(self, pages: DataFrame, cap: int | None = DEFAULT_CAP):
         self.cap = cap
-        # Counted-run rows, deduplicated; their bodies are parsed once.
-        self.pages = with_items(counted_pages(pages))
-        meta = self.pages.select(*RUN_KEYS, "run_id", "page", "fetch_id", "status", "state", "n_items")
-        self.plan = read_plan(meta, cap)
-        self.report = stop_report(self.plan, cap)
+        self.plan = read_plan(with_items(counted_pages(pages)), cap)
+
+    @property
+    def report(self) -> DataFrame:
+        """One row per ``(source, list, day)``: where and why reading of its counted run stopped."""
+        return self.plan.where(F.col("page_no") == 1).select(*RUN_KEYS, *REPORT_COLUMNS)
 
     def kept_items(self) -> DataFrame:
         """One row per kept item: run keys, ``run_id``, ``page``, ``pos``, ``ranking``, ``item`` (Variant)."""
-        read = self.plan.where(F.col("read")).select("fetch_id", "offset")
-        exploded = self.pages.join(read, "fetch_id").select(
-            *RUN_KEYS,
-            "run_id",
-            "page",
-            "offset",
-            F.posexplode("items").alias("pos", "item"),
+        exploded = self.plan.where(F.col("read")).select(
+            *RUN_KEYS, "run_id", "page", "offset", F.posexplode("kept").alias("pos", "item")
         )
-        ranked = exploded.withColumn("ranking", (F.col("offset") + F.col("pos") + 1).cast("long")).drop("offset")
-        if self.cap is not None:
-            ranked = ranked.where(F.col("ranking") <= F.lit(self.cap))
-        return ranked
+        return exploded.withColumn("ranking", (F.col("offset") + F.col("pos") + 1).cast("long")).drop("offset")

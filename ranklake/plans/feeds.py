@@ -72,8 +72,8 @@ def invalid_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_ratings(spark: SparkSession, data_dir: str, run_ts: str | None = None) -> DataFrame:
     """The side-by-side usage table of every list and day with both feeds usable."""
-    f = feeds(spark, data_dir)
-    return combine_feeds(f.rows(), f.status(), resolve_run_ts(spark, run_ts))
+    rows = feeds(spark, data_dir).rows(eligible_only=True)
+    return combine_feeds(rows, resolve_run_ts(spark, run_ts))
 
 
 def page_items(spark: SparkSession, data_dir: str) -> DataFrame:
