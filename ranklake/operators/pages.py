@@ -81,9 +81,15 @@ def counted_run_ids(pages: DataFrame) -> DataFrame:
 
 
 def counted_pages(pages: DataFrame) -> DataFrame:
-    """Rows of counted runs, one per fetch, hash-partitioned by ``(list, day)``."""
+    """Rows of counted runs, one per fetch, hash-partitioned by ``(list, day)``.
+
+    The partition count is the session's shuffle partition count, fixed so
+    that adaptive execution does not merge the partitions: parsing bodies
+    is CPU-bound, and a few megabytes per task already keep every core busy.
+    """
     runs = counted_run_ids(pages.select(*RUN_KEYS, "run_id", "run_started_at"))
-    counted = pages.join(runs, RUN_KEYS + ["run_id"], "left_semi").repartition("list", "day")
+    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = pages.join(runs, RUN_KEYS + ["run_id"], "left_semi").repartition(n, "list", "day")
     return counted.dropDuplicates(["list", "day", "source", "run_id", "fetch_id"])
 
 

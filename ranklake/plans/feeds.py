@@ -9,6 +9,7 @@ from ranklake.operators.combine import combine_feeds
 from ranklake.operators.feeds import FEED_COLUMNS, Feeds, source_pages
 from ranklake.operators.pages import RUN_KEYS, counted_runs, dedup_pages
 from ranklake.plans.params import resolve_run_ts
+from ranklake.session import checkpoint_dir
 from ranklake.sources.tables import read_feed_pages
 
 
@@ -70,10 +71,20 @@ def invalid_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds(spark, data_dir).invalid_items().drop("item")
 
 
+def eligible_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of both feeds for list-days usable in both, materialised once.
+
+    Both sides of the combine read this table; a reliable checkpoint in the
+    session's shared checkpoint folder keeps the ingest from running twice
+    and cuts the lineage.
+    """
+    checkpoint_dir(spark)
+    return feeds(spark, data_dir).rows(eligible_only=True).checkpoint(eager=True)
+
+
 def combine_ratings(spark: SparkSession, data_dir: str, run_ts: str | None = None) -> DataFrame:
     """The side-by-side usage table of every list and day with both feeds usable."""
-    rows = feeds(spark, data_dir).rows(eligible_only=True)
-    return combine_feeds(rows, resolve_run_ts(spark, run_ts))
+    return combine_feeds(eligible_rows(spark, data_dir), resolve_run_ts(spark, run_ts))
 
 
 def page_items(spark: SparkSession, data_dir: str) -> DataFrame:
