@@ -42,11 +42,12 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 def bulk_actions(combined: DataFrame) -> DataFrame:
-    """One action per combined row: ``index_name``, ``doc_id``, ``day``, ``doc`` (whole row as JSON)."""
+    """One action per combined row: ``index_name``, ``doc_id``, ``list``, ``day``, ``doc`` (whole row as JSON)."""
     clean = nan_to_null(combined)
     return clean.select(
         index_name(F.col("list")).alias("index_name"),
         F.col("id").cast("string").alias("doc_id"),
+        F.col("list"),
         F.col("day"),
         json_encode(F.struct(*[F.col(c) for c in DOC_COLUMNS])).alias("doc"),
         *[F.col(c) for c in VALUE_COLUMNS],

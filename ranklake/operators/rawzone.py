@@ -37,7 +37,11 @@ def _records(content: Column) -> tuple[Column, Column]:
 
 def parse_files(raw_files: DataFrame) -> DataFrame:
     """One row per file (path once): ``source``, ``list``, ``day``, ``records``, ``ok``."""
-    files = raw_files.dropDuplicates(["path"])
+    return parse_content(raw_files.dropDuplicates(["path"]))
+
+
+def parse_content(files: DataFrame) -> DataFrame:
+    """``parse_files`` for rows already unique by path (a row-local step, usable on streams)."""
     records, ok = _records(F.col("content"))
     return files.select(
         "path",
