@@ -9,6 +9,7 @@ from ranklake.operators import rawzone as rz
 from ranklake.operators.combine import combine
 from ranklake.plans.feeds import feed_rows
 from ranklake.plans.params import resolve_run_ts
+from ranklake.sources import lake
 from ranklake.sources.tables import read_raw_files
 
 
@@ -56,3 +57,12 @@ def full_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+
+def convert_raw_zone(spark: SparkSession, data_dir: str, root: str, run_ts: str | None = None) -> None:
+    """Writes the legacy raw zone into the lake: formatted Parquet per source, list and day,
+    the quarantine of unparseable files, and the usage snapshot of every legacy list-day."""
+    parsed = rz.parse_files(read_raw_files(spark, data_dir))
+    lake.write_partitions(rz.formatted_rows(parsed), lake.zone_path(root, "formatted", "feeds"), lake.FEED_PARTS)
+    lake.write_quarantined_files(rz.quarantine(parsed), root)
+    lake.write_usage(legacy_history_combine(spark, data_dir, run_ts), root)

@@ -146,3 +146,20 @@ def completed_days(spark: SparkSession, root: str) -> set[str]:
 def mark_completed(spark: SparkSession, root: str, day: str) -> None:
     """Records that the daily flow of ``day`` finished."""
     fs.touch(spark, os.path.join(zone_path(root, "runs", "completed"), f"day={day}"))
+
+
+def write_invalid_items(invalid: DataFrame, root: str) -> None:
+    """Quarantine of kept items lacking a required field: raw JSON and reason, per day."""
+    cols = ["source", "list", "day", "ranking", "item_id", "field", "item"]
+    write_partitions(invalid.select(*cols), zone_path(root, "quarantine", "items"), ["day"], fmt="json")
+
+
+def write_usage_counts(usage: DataFrame, root: str) -> None:
+    """Row count of every written usage list-day."""
+    counts = usage.groupBy("list", "day").agg(F.count(F.lit(1)).alias("rows"))
+    write_partitions(counts, zone_path(root, "usage", "combined_counts"), ["day"])
+
+
+def write_quarantined_files(quarantined: DataFrame, root: str) -> None:
+    """Raw files that could not be parsed, with their path and reason."""
+    write_partitions(quarantined, zone_path(root, "quarantine", "raw_files"), ["day"], fmt="json")
