@@ -72,3 +72,29 @@ def score_or_default(v: Column, path: str, default: str = "N/A") -> Column:
 def json_encode(record: Column, timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS") -> Column:
     """JSON text of a struct, keeping null fields and non-ASCII characters."""
     return F.to_json(record, {"ignoreNullFields": "false", "timestampFormat": timestamp_format})
+
+
+# SQL-text forms of the accessors.  A whole item mapping written as SQL text is
+# parsed in the JVM in one call, instead of one call per column operator.
+
+
+def sql_field(v: str, path: str, ddl: str) -> str:
+    """SQL for the value at ``path`` of Variant expression ``v`` cast to ``ddl``."""
+    return f"try_variant_get({v}, '{path}', '{ddl}')"
+
+
+def sql_absent(v: str, path: str) -> str:
+    """SQL: the object has no value at ``path``."""
+    return f"({sql_field(v, path, 'variant')} IS NULL)"
+
+
+def sql_missing(v: str, path: str) -> str:
+    """SQL: the value at ``path`` is absent or JSON null."""
+    inner = sql_field(v, path, "variant")
+    return f"({inner} IS NULL OR is_variant_null({inner}))"
+
+
+def sql_number(v: str, path: str) -> str:
+    """SQL: the JSON number at ``path`` as double, else null."""
+    inner = sql_field(v, path, "variant")
+    return f"CASE WHEN schema_of_variant({inner}) RLIKE '{_NUMERIC_VARIANT}' THEN {sql_field(inner, '$', 'double')} END"

@@ -13,7 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranklake.functions.arrays import array_pluck, first_match
-from ranklake.functions.json import field, field_absent, field_missing, field_number
+from ranklake.functions.json import (
+    field,
+    field_absent,
+    field_missing,
+    field_number,
+    sql_absent,
+    sql_field,
+    sql_missing,
+    sql_number,
+)
 from ranklake.operators.pages import DEFAULT_CAP, REPORT_COLUMNS, RUN_KEYS, PageReading
 
 FEED_COLUMNS = ["list", "day", "id", "title", "averageScore", "genres", "ranking"]
@@ -90,6 +99,39 @@ def first_invalid_field(item: Column) -> Column:
     return F.when(_is_rest(), rest).otherwise(graphql)
 
 
+def normalize_sql(item: str = "item") -> dict[str, str]:
+    """SQL text of the canonical columns of an item of either feed, chosen by ``source``.
+
+    The same mapping as ``normalize``, written as SQL so that it is parsed in
+    the JVM in one call per column.
+    """
+    titles = sql_field(item, "$.titles", "array<struct<type:string,title:string>>")
+    rest_title = (
+        f"named_struct('romaji', {sql_field(item, '$.title', 'string')}, "
+        f"'english', get(filter({titles}, t -> t.type = 'English'), 0).title, "
+        f"'native', get(filter({titles}, t -> t.type = 'Japanese'), 0).title)"
+    )
+    graphql_title = sql_field(item, "$.title", "struct<romaji:string,english:string,native:string>")
+    rest_genres = f"transform({sql_field(item, '$.genres', 'array<struct<name:string>>')}, g -> g.name)"
+    both = {
+        "id": (sql_field(item, "$.mal_id", "bigint"), sql_field(item, "$.id", "bigint")),
+        "title": (rest_title, graphql_title),
+        "averageScore": (sql_number(item, "$.score"), sql_number(item, "$.averageScore")),
+        "genres": (rest_genres, sql_field(item, "$.genres", "array<string>")),
+    }
+    return {name: f"CASE WHEN source = 'MAL' THEN {r} ELSE {g} END" for name, (r, g) in both.items()}
+
+
+def first_invalid_field_sql(item: str = "item") -> str:
+    """SQL text of ``first_invalid_field``."""
+    rest = " ".join(f"WHEN {sql_missing(item, '$.' + n)} THEN '{n}'" for n in REQUIRED["MAL"])
+    graphql = (
+        f"WHEN {sql_missing(item, '$.id')} THEN 'id' WHEN {sql_missing(item, '$.title')} THEN 'title' "
+        f"WHEN {sql_absent(item, '$.genres')} THEN 'genres'"
+    )
+    return f"CASE WHEN source = 'MAL' THEN (CASE {rest} END) ELSE (CASE {graphql} END) END"
+
+
 class Feeds:
     """Capped, ranked, normalised feeds of landed pages, with per-list-day status.
 
@@ -102,19 +144,17 @@ class Feeds:
     def __init__(self, pages: DataFrame, cap: int | None = DEFAULT_CAP):
         self.reading = PageReading(pages, cap)
         plan = self.reading.plan
-        invalid_here = F.when(
-            F.col("read"), F.exists(F.col("kept"), lambda x: first_invalid_field(x).isNotNull())
-        )
+        invalid_here = F.expr(f"CASE WHEN read THEN exists(kept, item -> ({first_invalid_field_sql()}) IS NOT NULL) END")
         run = Window.partitionBy("list", "day", "source", "run_id")
         list_day = Window.partitionBy("list", "day")
-        ok = ~F.col("failed")
-        self.plan = (
-            plan.withColumn("item_failed", F.coalesce(F.max(invalid_here).over(run), F.lit(False)))
-            .withColumn("failed", F.col("page_failed") | F.col("item_failed"))
-            .withColumn(
-                "eligible",
-                F.max((F.col("source") == "MAL") & ok).over(list_day) & F.max((F.col("source") == "ANI") & ok).over(list_day),
-            )
+        item_failed = F.coalesce(F.max(invalid_here).over(run), F.lit(False))
+        failed = F.col("page_failed") | F.col("item_failed")
+        self.plan = plan.withColumns({"item_failed": item_failed}).withColumns(
+            {
+                "failed": failed,
+                "eligible": F.max((F.col("source") == "MAL") & ~failed).over(list_day)
+                & F.max((F.col("source") == "ANI") & ~failed).over(list_day),
+            }
         )
 
     def _kept(self) -> DataFrame:
@@ -132,7 +172,7 @@ class Feeds:
     @property
     def kept(self) -> DataFrame:
         """Kept items before validation, with ``invalid_field``, ``failed`` and ``eligible``."""
-        return self._kept().withColumn("invalid_field", first_invalid_field(F.col("item")))
+        return self._kept().withColumn("invalid_field", F.expr(first_invalid_field_sql()))
 
     def invalid_items(self) -> DataFrame:
         """Kept items that lack a required field, with their raw JSON text."""
@@ -170,7 +210,8 @@ class Feeds:
         if eligible_only:
             good = good.where(F.col("eligible"))
         cols = (["source"] if with_source else []) + ["list", "day"]
-        return good.select(*cols, *normalize(F.col("item")), "ranking")
+        mapped = [F.expr(e).alias(n) for n, e in normalize_sql().items()]
+        return good.select(*cols, *mapped, "ranking")
 
 
 def source_pages(pages: DataFrame, source: str) -> DataFrame:

@@ -55,13 +55,13 @@ def with_items(pages: DataFrame) -> DataFrame:
     Only answered pages (status 200) are parsed; ``body`` is dropped.
     """
     parsed = F.when(F.col("status") == F.lit(200), parse_body(F.col("body")))
-    return (
-        pages.withColumn("_v", parsed)
-        .withColumn("items", items_array(F.col("_v"), F.col("source")))
-        .withColumn("state", page_state(F.col("status"), F.col("_v"), F.col("items")))
-        .withColumn("n_items", F.coalesce(F.size(F.col("items")), F.lit(0)).cast("long"))
-        .drop("_v", "body")
-    )
+    with_array = pages.withColumn("_v", parsed).withColumn("items", items_array(F.col("_v"), F.col("source")))
+    return with_array.withColumns(
+        {
+            "state": page_state(F.col("status"), F.col("_v"), F.col("items")),
+            "n_items": F.coalesce(F.size(F.col("items")), F.lit(0)).cast("long"),
+        }
+    ).drop("_v", "body")
 
 
 def counted_runs(pages: DataFrame) -> DataFrame:
@@ -112,56 +112,53 @@ def read_plan(pages: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFrame:
     before = by_page.rowsBetween(Window.unboundedPreceding, -1)
     upto = by_page.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ok_items = F.when(F.col("state") == "ok", F.col("n_items"))
+    plan = pages.where(F.col("page") >= 1).withColumns(
+        {
+            "page_no": F.row_number().over(by_page),
+            "offset": F.coalesce(F.sum(ok_items).over(before), F.lit(0)).cast("long"),
+        }
+    )
     capped = (F.col("offset") >= F.lit(cap)) if cap is not None else F.lit(False)
     gap = F.col("page") != F.col("page_no")
-    plan = (
-        pages.where(F.col("page") >= 1)
-        .withColumn("page_no", F.row_number().over(by_page))
-        .withColumn("offset", F.coalesce(F.sum(ok_items).over(before), F.lit(0)).cast("long"))
-        .withColumn("ends", capped | gap | (F.col("state") != F.lit("ok")))
-        .withColumn(
-            "end_reason",
-            F.when(capped, F.lit("cap")).when(gap, F.lit("missing")).when(F.col("ends"), F.col("state")),
-        )
-        .withColumn(
-            "end_page",
-            F.when(capped, F.lit(None).cast("int"))
+    ends = capped | gap | (F.col("state") != F.lit("ok"))
+    plan = plan.withColumns(
+        {
+            "ends": ends,
+            "end_reason": F.when(capped, F.lit("cap")).when(gap, F.lit("missing")).when(ends, F.col("state")),
+            "end_page": F.when(capped, F.lit(None).cast("int"))
             .when(gap, F.col("page_no").cast("int"))
-            .when(F.col("ends"), F.col("page")),
-        )
-        .withColumn("read", F.sum(F.col("ends").cast("int")).over(upto) == 0)
-    )
+            .when(ends, F.col("page")),
+        }
+    ).withColumn("read", F.sum(F.col("ends").cast("int")).over(upto) == 0)
     keep = F.col("n_items") if cap is None else F.least(F.col("n_items"), F.lit(cap) - F.col("offset"))
-    plan = plan.withColumn(
-        "kept", F.when(F.col("read"), F.slice(F.col("items"), 1, F.greatest(keep, F.lit(0)).cast("int")))
-    )
     first_end = F.min_by(F.struct("end_reason", "end_page", "status"), F.when(F.col("ends"), F.col("page")))
-    plan = (
-        plan.withColumn("pages_used", F.sum(F.col("read").cast("long")).over(run))
-        .withColumn("items_seen", F.coalesce(F.sum(F.when(F.col("read"), F.col("n_items"))).over(run), F.lit(0)))
-        .withColumn("_end", first_end.over(run))
+    plan = plan.withColumns(
+        {
+            "kept": F.when(F.col("read"), F.slice(F.col("items"), 1, F.greatest(keep, F.lit(0)).cast("int"))),
+            "pages_used": F.sum(F.col("read").cast("long")).over(run),
+            "items_seen": F.coalesce(F.sum(F.when(F.col("read"), F.col("n_items"))).over(run), F.lit(0)).cast("long"),
+            "_end": first_end.over(run),
+        }
     )
     reached = (F.col("items_seen") >= F.lit(cap)) if cap is not None else F.lit(False)
     has_end = F.col("_end.end_reason").isNotNull()
     reason = F.when(reached, F.lit("cap")).when(has_end, F.col("_end.end_reason")).otherwise(F.lit("missing"))
-    stop_page = (
-        F.when(reached, F.lit(None).cast("int"))
-        .when(has_end, F.col("_end.end_page"))
-        .otherwise((F.col("pages_used") + 1).cast("int"))
-    )
-    kept_total = F.least(F.col("items_seen"), F.lit(cap)) if cap is not None else F.col("items_seen")
-    plan = (
-        plan.withColumn("items_seen", F.col("items_seen").cast("long"))
-        .withColumn("items_kept", kept_total.cast("long"))
-        .withColumn("reason", reason)
-        .withColumn("stop_page", stop_page.cast("int"))
-        .withColumn("stop_status", F.when(has_end & ~reached, F.col("_end.status")))
-        .drop("_end")
-    )
+    stop_status = F.when(has_end & ~reached, F.col("_end.status"))
     page_failed = (F.col("source") == F.lit("ANI")) & (
-        ((F.col("reason") == "status") & F.col("stop_status").isNull()) | F.col("reason").isin("not_json", "no_array")
+        ((reason == "status") & stop_status.isNull()) | reason.isin("not_json", "no_array")
     )
-    return plan.withColumn("page_failed", page_failed)
+    kept_total = F.least(F.col("items_seen"), F.lit(cap)) if cap is not None else F.col("items_seen")
+    return plan.withColumns(
+        {
+            "items_kept": kept_total.cast("long"),
+            "reason": reason,
+            "stop_page": F.when(reached, F.lit(None).cast("int"))
+            .when(has_end, F.col("_end.end_page"))
+            .otherwise((F.col("pages_used") + 1).cast("int")),
+            "stop_status": stop_status,
+            "page_failed": page_failed,
+        }
+    ).drop("_end")
 
 
 REPORT_COLUMNS = [

@@ -66,6 +66,27 @@ def selected_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per feed, list and day: the counted run, where reading stopped, failures and kept rows.
+
+    This is the run record the daily flow writes beside each day's snapshots.
+    """
+    return feeds(spark, data_dir).status().select(
+        *RUN_KEYS,
+        "run_id",
+        "pages_used",
+        "items_seen",
+        "items_kept",
+        "stop_page",
+        "reason",
+        "page_failed",
+        "item_failed",
+        "failed",
+        "eligible",
+        "rows",
+    )
+
+
 def invalid_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept feed items that lack a required field and so fail their list-day."""
     return feeds(spark, data_dir).invalid_items().drop("item")

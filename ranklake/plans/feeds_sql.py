@@ -205,3 +205,13 @@ combined AS (
 COMBINE_RATINGS = COMBINED_CTE + """
 SELECT * FROM combined
 """
+
+FEED_STATUS = COMBINED_CTE + """
+, elig AS (SELECT list, day, true AS eligible FROM eligible)
+SELECT s.source, s.list, s.day, s.run_id, s.pages_used::BIGINT AS pages_used, s.items_seen::BIGINT AS items_seen,
+       s.items_kept::BIGINT AS items_kept, s.stop_page::INTEGER AS stop_page, s.reason, s.page_failed, s.item_failed,
+       s.failed, coalesce(e.eligible, false) AS eligible,
+       CASE WHEN s.failed THEN 0 ELSE s.items_kept END::BIGINT AS rows
+FROM (SELECT st.*, x.items_seen FROM status st JOIN stops x USING (source, list, day, run_id)) s
+LEFT JOIN elig e USING (list, day)
+"""
