@@ -23,6 +23,7 @@ from ranklake.functions.json import (
     sql_missing,
     sql_number,
 )
+from ranklake.session import stash
 from ranklake.operators.pages import DEFAULT_CAP, REPORT_COLUMNS, RUN_KEYS, PageReading
 
 FEED_COLUMNS = ["list", "day", "id", "title", "averageScore", "genres", "ranking"]
@@ -157,6 +158,15 @@ class Feeds:
             }
         )
 
+    def materialize(self) -> "Feeds":
+        """Writes the read plan once (reliable checkpoint) for jobs that read it several times.
+
+        Rows, status and invalid items then all read the stored plan instead
+        of each parsing the bodies again.
+        """
+        self.plan = stash(self.plan, "read-plan")
+        return self
+
     def _kept(self) -> DataFrame:
         exploded = self.plan.where(F.col("read")).select(
             *RUN_KEYS,

@@ -9,18 +9,24 @@ from ranklake.operators.combine import combine_feeds
 from ranklake.operators.feeds import FEED_COLUMNS, Feeds, source_pages
 from ranklake.operators.pages import RUN_KEYS, counted_runs, dedup_pages
 from ranklake.plans.params import resolve_run_ts
-from ranklake.session import checkpoint_dir
+from ranklake.session import stash
 from ranklake.sources.tables import read_feed_pages
 
 
-def feeds(spark: SparkSession, data_dir: str, source: str | None = None, day: str | None = None) -> Feeds:
-    """Feeds of the landed pages, optionally of one source or one day."""
+def feeds(
+    spark: SparkSession, data_dir: str, source: str | None = None, day: str | None = None, stored: bool = False
+) -> Feeds:
+    """Feeds of the landed pages, optionally of one source or one day.
+
+    ``stored`` materialises the read plan once, for jobs that use it more than once.
+    """
     pages = read_feed_pages(spark, data_dir)
     if source is not None:
         pages = source_pages(pages, source)
     if day is not None:
         pages = pages.where(F.col("day") == F.lit(day))
-    return Feeds(pages)
+    f = Feeds(pages)
+    return f.materialize() if stored else f
 
 
 def ingest_rest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +39,9 @@ def ingest_graphql_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds(spark, data_dir, "ANI").rows(with_source=False).select(*FEED_COLUMNS)
 
 
-def feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of both feeds, with ``source``."""
-    return feeds(spark, data_dir).rows()
+def feed_rows(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
+    """Rows of both feeds, with ``source`` (materialised once when ``stored``)."""
+    return feeds(spark, data_dir, stored=stored).rows()
 
 
 def feed_stop_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,12 +101,11 @@ def invalid_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def eligible_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of both feeds for list-days usable in both, materialised once.
 
-    Both sides of the combine read this table; a reliable checkpoint in the
+    Both sides of the combine read this table; storing it once in the
     session's shared checkpoint folder keeps the ingest from running twice
     and cuts the lineage.
     """
-    checkpoint_dir(spark)
-    return feeds(spark, data_dir).rows(eligible_only=True).checkpoint(eager=True)
+    return stash(feeds(spark, data_dir).rows(eligible_only=True), "eligible-rows")
 
 
 def combine_ratings(spark: SparkSession, data_dir: str, run_ts: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ DAY_KEYS = ["source", "list", "day"]
 
 def genre_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many kept titles of each feed, list and day carry each genre, and their share."""
-    return g.genre_share(feed_rows(spark, data_dir)).select(*DAY_KEYS, "genre", "titles", "items", "share")
+    return g.genre_share(feed_rows(spark, data_dir, stored=True)).select(*DAY_KEYS, "genre", "titles", "items", "share")
 
 
 def genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +94,4 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genres carrying a large share (at least 10%) of each feed's kept titles."""
-    return g.top_genres(feed_rows(spark, data_dir), threshold=0.10)
+    return g.top_genres(feed_rows(spark, data_dir, stored=True), threshold=0.10)

@@ -57,3 +57,15 @@ def scratch_root(spark: SparkSession, name: str) -> str:
         base = base[len("file:"):]
     path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def stash(df, name: str = "stash"):
+    """Writes ``df`` as a Parquet table in the shared checkpoint folder and reads it back.
+
+    Cuts the lineage like a reliable checkpoint, with columnar files that are
+    quick to write and scan.  The folder is new for every call.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
