@@ -13,6 +13,11 @@ responses for ``file``), ``url``, ``query`` and ``variables`` (GraphQL,
 passed through unparsed; ``page`` and ``perPage`` are added), ``per_page``
 and ``pause_seconds``.
 
+``lists`` (JSON text) reads many lists at once: an array of objects with
+``source``, ``list``, ``day``, ``run_id``, ``run_started_at``, ``path`` or
+``url`` and ``max_pages``; other options apply to all of them.  Each list
+gets its own partitions.
+
 A recorded response is ``<path>/page-<n>.json`` holding
 ``{"status": <int or null>, "body": <text or null>, "error": <text or null>}``;
 a missing file is a page that never landed.
@@ -31,9 +36,10 @@ from ranklake import schemas
 
 
 class PageRange(InputPartition):
-    def __init__(self, first: int, last: int):
+    def __init__(self, first: int, last: int, target: dict | None = None):
         self.first = first
         self.last = last
+        self.target = target or {}
 
 
 def _file_fetch(options: dict, page: int):
@@ -75,12 +81,18 @@ class PagedApiReader(DataSourceReader):
         self.options = options
 
     def partitions(self):
-        last = int(self.options.get("max_pages", "12"))
-        step = int(self.options.get("pages_per_partition", str(last)))
-        return [PageRange(p, min(p + step - 1, last)) for p in range(1, last + 1, step)]
+        targets = json.loads(self.options["lists"]) if "lists" in self.options else [{}]
+        out = []
+        for target in targets:
+            opts = {**self.options, **{k: str(v) for k, v in target.items()}}
+            last = int(opts.get("max_pages", "12"))
+            step = int(opts.get("pages_per_partition", str(last)))
+            out.extend(PageRange(p, min(p + step - 1, last), target) for p in range(1, last + 1, step))
+        return out
 
     def read(self, partition: PageRange):
-        opts = self.options
+        opts = {**self.options, **{k: str(v) for k, v in partition.target.items()}}
+        opts.pop("lists", None)
         fetch = TRANSPORTS[opts.get("transport", "file")]
         run_id = int(opts.get("run_id", "0"))
         started = datetime.datetime.fromisoformat(opts.get("run_started_at", "1970-01-01T00:00:00"))
