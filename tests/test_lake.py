@@ -80,3 +80,21 @@ def test_raw_zone_reads_arrays_and_lines_alike(spark, tmp_path):
     assert by_source["MAL"] == by_source["ANI"] == [(1, None, "海"), (2, 8.5, None)]
     assert rows.where(F.col("list") == "s1").count() == 0
     assert [r["path"] for r in rz.quarantine(parsed).collect()] == ["raw/ANI/s1/day=20240101/ANI_s1.json"]
+
+
+def test_backfill_restart_equals_one_run(spark, sf001, tmp_path):
+    from ranklake.plans.params import resolve_run_ts
+    from ranklake.sources.tables import read_index_snapshot
+
+    pages = feeds.read_feed_pages(spark, sf001)
+    days = sorted(r["day"] for r in pages.select("day").distinct().collect())
+    stopped = str(tmp_path / "stopped")
+    # A run that finished two days and then stopped.
+    daily.run_days(spark, pages, read_index_snapshot(spark, sf001), days[:2], resolve_run_ts(spark), stopped)
+    assert lake.completed_days(spark, stopped) == set(days[:2])
+    resumed = daily.backfill_days(spark, sf001, stopped)
+    whole = daily.backfill_days(spark, sf001, str(tmp_path / "whole"))
+    assert _bag(resumed) == _bag(whole)
+    expected = usage.index_load(spark, sf001)
+    for root in (stopped, str(tmp_path / "whole")):
+        assert _bag(lake.read_index_state(spark, root).select(*expected.columns)) == _bag(expected)
