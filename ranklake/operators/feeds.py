@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from ranklake.functions.arrays import array_pluck, first_match
 from ranklake.functions.json import (
     field,
-    field_absent,
-    field_missing,
     field_number,
     sql_absent,
     sql_field,
@@ -74,37 +72,11 @@ def normalize_graphql(item: Column) -> list[Column]:
     ]
 
 
-def normalize(item: Column) -> list[Column]:
-    """Canonical columns of an item of either feed, chosen by ``source``."""
-    rest = normalize_rest(item)
-    graphql = normalize_graphql(item)
-    names = ["id", "title", "averageScore", "genres"]
-    return [F.when(_is_rest(), r).otherwise(g).alias(n) for r, g, n in zip(rest, graphql, names)]
-
-
-def first_invalid_field(item: Column) -> Column:
-    """Name of the first required field the item lacks, or null when valid.
-
-    REST: ``mal_id``, ``title``, ``titles``, ``genres`` fail when absent or
-    null.  GraphQL: ``id`` and ``title`` fail when absent or null, ``genres``
-    only when absent.
-    """
-    rest = F.when(field_missing(item, "$.mal_id"), F.lit("mal_id"))
-    for name in REQUIRED["MAL"][1:]:
-        rest = rest.when(field_missing(item, f"$.{name}"), F.lit(name))
-    graphql = (
-        F.when(field_missing(item, "$.id"), F.lit("id"))
-        .when(field_missing(item, "$.title"), F.lit("title"))
-        .when(field_absent(item, "$.genres"), F.lit("genres"))
-    )
-    return F.when(_is_rest(), rest).otherwise(graphql)
-
-
 def normalize_sql(item: str = "item") -> dict[str, str]:
     """SQL text of the canonical columns of an item of either feed, chosen by ``source``.
 
-    The same mapping as ``normalize``, written as SQL so that it is parsed in
-    the JVM in one call per column.
+    The mapping of ``normalize_rest`` and ``normalize_graphql``, written as
+    SQL so that it is parsed in the JVM in one call per column.
     """
     titles = sql_field(item, "$.titles", "array<struct<type:string,title:string>>")
     rest_title = (
@@ -124,7 +96,12 @@ def normalize_sql(item: str = "item") -> dict[str, str]:
 
 
 def first_invalid_field_sql(item: str = "item") -> str:
-    """SQL text of ``first_invalid_field``."""
+    """SQL text naming the first required field an item lacks, or null when valid.
+
+    REST: ``mal_id``, ``title``, ``titles``, ``genres`` fail when absent or
+    null.  GraphQL: ``id`` and ``title`` fail when absent or null, ``genres``
+    only when absent.
+    """
     rest = " ".join(f"WHEN {sql_missing(item, '$.' + n)} THEN '{n}'" for n in REQUIRED["MAL"])
     graphql = (
         f"WHEN {sql_missing(item, '$.id')} THEN 'id' WHEN {sql_missing(item, '$.title')} THEN 'title' "

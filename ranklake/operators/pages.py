@@ -29,9 +29,6 @@ DEFAULT_CAP = 300
 # Page size of each feed.
 PAGE_SIZE = {"MAL": 25, "ANI": 100}
 
-# Stop reasons, in the order in which they are checked for a page.
-REASONS = ["missing", "status", "not_json", "no_array", "empty"]
-
 
 def dedup_pages(pages: DataFrame) -> DataFrame:
     """One row per ``fetch_id``; repeated rows of a fetch are exact copies."""

@@ -212,3 +212,15 @@ def test_rejected_documents_are_counted(spark):
     )
     results = ix.outcomes(ix.bulk_actions(combined)).collect()
     assert [(r["ok"], r["error"]) for r in results] == [(False, "missing document key")]
+
+
+def test_column_mappings_equal_the_sql_mapping(spark, sf001):
+    from ranklake.operators.feeds import normalize_graphql, normalize_rest, normalize_sql
+
+    kept = Feeds(feeds.read_feed_pages(spark, sf001)).kept.where(F.col("invalid_field").isNull())
+    sql = kept.select("source", *[F.expr(e).alias(n) for n, e in normalize_sql().items()])
+    for source, mapping in (("MAL", normalize_rest), ("ANI", normalize_graphql)):
+        one = kept.where(F.col("source") == source)
+        by_column = sorted(map(str, one.select(*mapping(F.col("item"))).collect()))
+        by_sql = sorted(map(str, sql.where(F.col("source") == source).drop("source").collect()))
+        assert by_column == by_sql
