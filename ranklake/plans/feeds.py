@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.operators.combine import combine_feeds
-from ranklake.operators.feeds import FEED_COLUMNS, Feeds, source_pages
-from ranklake.operators.pages import RUN_KEYS, counted_runs, dedup_pages
+from ranklake.operators.feeds import FEED_COLUMNS, Feeds, item_id, source_pages
+from ranklake.operators.pages import RUN_KEYS, counted_runs, dedup_pages, with_items
 from ranklake.plans.params import resolve_run_ts
 from ranklake.session import stash
 from ranklake.sources.tables import read_feed_pages
@@ -115,9 +115,6 @@ def combine_ratings(spark: SparkSession, data_dir: str, run_ts: str | None = Non
 
 def page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every usable landed page, all runs, no cap."""
-    from ranklake.operators.pages import with_items
-    from ranklake.operators.feeds import item_id
-
     pages = with_items(dedup_pages(read_feed_pages(spark, data_dir))).where(F.col("state").isin("ok", "empty"))
     exploded = pages.select(
         "fetch_id", "run_id", "source", "list", "day", "page", F.posexplode("items").alias("pos", "item")

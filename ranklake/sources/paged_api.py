@@ -29,6 +29,8 @@ import datetime
 import json
 import os
 import time
+import urllib.error
+import urllib.request
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -52,9 +54,6 @@ def _file_fetch(options: dict, page: int):
 
 
 def _http_fetch(options: dict, page: int):
-    import urllib.error
-    import urllib.request
-
     source = options["source"]
     if source == "ANI":
         variables = json.loads(options.get("variables", "{}"))
