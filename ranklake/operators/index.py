@@ -60,21 +60,34 @@ def outcomes(actions: DataFrame) -> DataFrame:
     return actions.withColumn("ok", ok).withColumn("error", F.when(~ok, F.lit("missing document key")))
 
 
+# Variant type names that count as each column's type in a stored document.
+_TEXT = "^STRING$"
+_NUMBER = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+_INTEGER = "^(TINYINT|SMALLINT|INT|BIGINT)$"
+_ARRAY = "^ARRAY<.*>$"
+
+
+def _typed(doc: str, name: str, pattern: str, ddl: str) -> Column:
+    value = f"try_variant_get({doc}, '$.{name}', 'variant')"
+    return F.expr(f"CASE WHEN schema_of_variant({value}) RLIKE '{pattern}' THEN try_variant_get({value}, '$', '{ddl}') END")
+
+
 def snapshot_state(snapshot: DataFrame) -> DataFrame:
     """Index state of an index export: one row per key, ``day`` null.
 
     Value columns are read from the stored document; a field that is absent
-    or not of the column's type gives null.
+    or not of the column's type gives null (a text score such as ``N/A``, a
+    fractional rank, a number where text belongs).
     """
     once = snapshot.dropDuplicates(["index_name", "doc_id"])
-    doc = F.from_json(F.col("doc"), schemas.INDEX_DOC)
-    return once.select(
-        "index_name",
-        "doc_id",
-        F.lit(None).cast("string").alias("day"),
-        doc.alias("_d"),
-        F.col("doc"),
-    ).select("index_name", "doc_id", "day", *[F.col(f"_d.{c}").alias(c) for c in VALUE_COLUMNS], "doc")
+    kinds = {"english_title": (_TEXT, "string"), "averageScore": (_NUMBER, "double"),
+             "ranking": (_INTEGER, "bigint"), "genres": (_ARRAY, "array<string>")}
+    values = []
+    for name in VALUE_COLUMNS:
+        pattern, ddl = kinds[name.rsplit("_", 1)[0]]
+        values.append(_typed("_d", name, pattern, ddl).alias(name))
+    parsed = once.select("index_name", "doc_id", "doc", F.try_parse_json("doc").alias("_d"))
+    return parsed.select("index_name", "doc_id", F.lit(None).cast("string").alias("day"), *values, "doc")
 
 
 def _version() -> Column:

@@ -224,3 +224,21 @@ def test_column_mappings_equal_the_sql_mapping(spark, sf001):
         by_column = sorted(map(str, one.select(*mapping(F.col("item"))).collect()))
         by_sql = sorted(map(str, sql.where(F.col("source") == source).drop("source").collect()))
         assert by_column == by_sql
+
+
+def test_snapshot_fields_of_the_wrong_type_read_as_null(spark):
+    # Made-up stored documents with a text score, a fractional rank, a number as a title and
+    # a text genre list, plus one document missing most fields.
+    docs = [
+        ("1", "anime_stats", 1, datetime.datetime(2024, 1, 1),
+         '{"id": 1, "english_title_MAL": 123, "averageScore_MAL": "N/A", "ranking_MAL": 3.0, '
+         '"genres_MAL": "Drama", "english_title_ANI": "Sea", "averageScore_ANI": 87, "ranking_ANI": 4, '
+         '"genres_ANI": ["Action"], "timestamp": "2024-01-01T00:00:00"}'),
+        ("2", "anime_stats", 2, datetime.datetime(2024, 1, 1), '{"id": 2, "ranking_MAL": 7}'),
+    ]
+    snap = spark.createDataFrame(docs, "doc_id string, index_name string, seq_no bigint, indexed_at timestamp, doc string")
+    rows = {r["doc_id"]: r for r in ix.snapshot_state(snap).collect()}
+    one = rows["1"]
+    assert (one["english_title_MAL"], one["averageScore_MAL"], one["ranking_MAL"], one["genres_MAL"]) == (None, None, None, None)
+    assert (one["english_title_ANI"], one["averageScore_ANI"], one["ranking_ANI"], one["genres_ANI"]) == ("Sea", 87.0, 4, ["Action"])
+    assert rows["2"]["ranking_MAL"] == 7 and rows["2"]["english_title_ANI"] is None
