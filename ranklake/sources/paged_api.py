@@ -37,6 +37,10 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from ranklake import schemas
 
 
+# Held as a value so the source can be shipped to workers without this package.
+FEED_PAGES_SCHEMA = schemas.FEED_PAGES
+
+
 class PageRange(InputPartition):
     def __init__(self, first: int, last: int, target: dict | None = None):
         self.first = first
@@ -126,7 +130,7 @@ class PagedApiDataSource(DataSource):
         return "paged_api"
 
     def schema(self):
-        return schemas.FEED_PAGES
+        return FEED_PAGES_SCHEMA
 
     def reader(self, schema):
         return PagedApiReader(dict(self.options))
