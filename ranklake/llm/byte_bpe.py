@@ -37,7 +37,7 @@ COARSE = rf" ?[^{BLANKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+"
 MASK = (1 << 64) - 1
 MIX = 0x9E3779B97F4A7C15
 #: Encoded strings that a Python worker remembers of each kind, and the longest of them in characters.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 REMEMBERED_CHARS = 40
 
 
