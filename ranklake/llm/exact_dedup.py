@@ -98,6 +98,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def colliding(docs: DataFrame, prints: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``n_bytes``, ``hash`` of fingerprints under which different texts were found."""
     shared = prints.groupBy("n_bytes", "hash").agg(F.count("*").alias("n")).where("n > 1 and n_bytes > 0")
+    # A stored table joins by an exchange of its own, so a group of very many copies can be split over tasks.
+    shared = stash(shared, "exact-shared")
     members = prints.join(shared, ["n_bytes", "hash"], "left_semi").select(F.col("doc_id").alias("member"))
     texts = docs.select(column(id_col).alias("doc_id"), column(text_col).cast("string").alias("text"))
     texts = texts.join(members, F.col("doc_id").eqNullSafe(F.col("member")), "left_semi").select("text")
@@ -118,7 +120,6 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     keyed = prints.join(unequal, ["n_bytes", "hash"], "left").select(*prints.columns, told_apart)
     key = ["n_bytes", "hash", "version"]
     groups = keyed.groupBy(*key).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    # A stored table joins by an exchange of its own, so a group of very many copies can be split over tasks.
     joined = keyed.join(stash(groups, "exact-groups"), key)
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     return joined.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
