@@ -23,7 +23,7 @@ from ranklake.llm.texts import column, from_texts
 from ranklake.session import stash
 
 #: Mean number of documents in a block of the prefix sum.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 5_000
 
 
 def word_counts(texts: list[bytes]) -> tuple[list[int]]:
