@@ -125,9 +125,10 @@ def allocate(costs: list[list[float]], budget: int) -> tuple[float, list[int]]:
 
 def plan_probes(n: int, together: np.ndarray, distance: int) -> list[int]:
     """Bit masks to probe: fingerprints within ``distance`` bits agree on all bits of at least one mask."""
-    share = np.diag(together) / max(n, 1)
+    n = max(n, 1)
+    share = np.diag(together) / n
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-9))
-    correlation = np.abs(together / max(n, 1) - np.outer(share, share)) / np.outer(spread, spread)
+    correlation = np.abs(together / n - np.outer(share, share)) / np.outer(spread, spread)
     np.fill_diagonal(correlation, 0)
     plans = []
     for partitions in range(2, distance + 2) if distance else [1]:

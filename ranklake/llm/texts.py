@@ -44,7 +44,8 @@ def from_texts(
     of values for each new column.  Other columns of ``docs`` are not read.
     """
     kept = docs.select(*[column(name) for name in keep])
-    source = docs.select(*[column(name) for name in keep], column(text).cast("string"), *[column(b) for b in beside])
+    read = [*[column(name) for name in keep], column(text).cast("string"), *[column(name) for name in beside]]
+    source = docs.select(*[value.alias(f"c{i}") for i, value in enumerate(read)])  # a column may be read twice
     schema = T.StructType([*kept.schema.fields, *T.StructType.fromDDL(fields).fields])
     width = len(keep)
 

@@ -61,14 +61,12 @@ def rule_for(host: Column, path: Column, rules: list[Rule]) -> Column:
 def character_grams(host: Column, path: Column, sizes: tuple[int, ...] = (3, 4)) -> Column:
     """The n-grams of host and path, with a mark at both ends and between them."""
     letters = F.split(F.concat(F.lit("^"), host, F.lit(" "), path, F.lit("$")), "")
-    grams = [
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(F.size(letters) - n + 1, F.lit(1))),
-            lambda at, n=n: F.array_join(F.slice(letters, at, F.lit(n)), ""),
-        )
-        for n in sizes
-    ]
-    return F.concat(*grams)
+
+    def grams(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(letters) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.array_join(F.slice(letters, at, F.lit(n)), ""))
+
+    return F.concat(*[grams(n) for n in sizes])
 
 
 def train(labelled: DataFrame, max_urls: int = 10_000, n_features: int = 1 << 14) -> tuple[object | None, str]:
