@@ -1,13 +1,12 @@
 """A Spark data source that reads numbered API pages into ``feed_pages`` rows.
 
-``spark.read.format("paged_api")`` fetches pages ``1..max_pages`` of one
-ranked list.  Each partition is a range of pages fetched on an executor;
-failures become rows (status, error), never exceptions, so the reading
-rules downstream decide what a failure means.  Use one partition per feed
-for live services, since pauses between requests are per partition.
+``spark.read.format("paged_api")`` fetches the pages of one ranked list in turn,
+until ``max_items`` items are held or a page is unusable: without an answer, with
+an error status, cut off, or without items.  Failures become rows (status, error),
+never exceptions, so the reading rules downstream decide what a failure means.
 
 Options: ``source`` (``MAL`` or ``ANI``), ``list``, ``day``, ``run_id``,
-``run_started_at`` (ISO text), ``max_pages``, ``pages_per_partition``,
+``run_started_at`` (ISO text), ``max_items`` (300),
 ``transport`` (``file`` or ``http``), ``path`` (folder of recorded
 responses for ``file``), ``url``, ``query`` and ``variables`` (GraphQL,
 passed through unparsed; ``page`` and ``perPage`` are added), ``per_page``
@@ -15,8 +14,8 @@ and ``pause_seconds``.
 
 ``lists`` (JSON text) reads many lists at once: an array of objects with
 ``source``, ``list``, ``day``, ``run_id``, ``run_started_at``, ``path`` or
-``url`` and ``max_pages``; other options apply to all of them.  Each list
-gets its own partitions.
+``url``; other options apply to all of them.  Each list is a partition of
+its own, so lists are read side by side.
 
 A recorded response is ``<path>/page-<n>.json`` holding
 ``{"status": <int or null>, "body": <text or null>, "error": <text or null>}``;
@@ -26,6 +25,7 @@ a missing file is a page that never landed.
 from __future__ import annotations
 
 import datetime
+import itertools
 import json
 import os
 import time
@@ -41,11 +41,11 @@ from ranklake import schemas
 FEED_PAGES_SCHEMA = schemas.FEED_PAGES
 
 
-class PageRange(InputPartition):
-    def __init__(self, first: int, last: int, target: dict | None = None):
-        self.first = first
-        self.last = last
-        self.target = target or {}
+class RankedList(InputPartition):
+    """One list to read, with the options that are its own."""
+
+    def __init__(self, target: dict):
+        self.target = target
 
 
 def _file_fetch(options: dict, page: int):
@@ -79,31 +79,37 @@ def _http_fetch(options: dict, page: int):
 TRANSPORTS = {"file": _file_fetch, "http": _http_fetch}
 
 
+def count_items(source: str, status: int | None, body: str | None) -> int:
+    """The number of items on a page; 0 if it is unusable."""
+    if status != 200 or not body:
+        return 0
+    try:
+        found = json.loads(body)
+        items = found["data"]["Page"]["media"] if source == "ANI" else found["data"]
+        return len(items)
+    except (ValueError, KeyError, TypeError):
+        return 0
+
+
 class PagedApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
 
     def partitions(self):
-        targets = json.loads(self.options["lists"]) if "lists" in self.options else [{}]
-        out = []
-        for target in targets:
-            opts = {**self.options, **{k: str(v) for k, v in target.items()}}
-            last = int(opts.get("max_pages", "12"))
-            step = int(opts.get("pages_per_partition", str(last)))
-            out.extend(PageRange(p, min(p + step - 1, last), target) for p in range(1, last + 1, step))
-        return out
-
-    def read(self, partition: PageRange):
+        return [RankedList(target) for target in json.loads(self.options.get("lists", "[{}]"))]
+
+    def read(self, partition: RankedList):
         opts = {**self.options, **{k: str(v) for k, v in partition.target.items()}}
         opts.pop("lists", None)
         fetch = TRANSPORTS[opts.get("transport", "file")]
         run_id = int(opts.get("run_id", "0"))
         started = datetime.datetime.fromisoformat(opts.get("run_started_at", "1970-01-01T00:00:00"))
         pause = float(opts.get("pause_seconds", "0"))
-        for page in range(partition.first, partition.last + 1):
+        most, held = int(opts.get("max_items", "300")), 0
+        for page in itertools.count(1):
             got = fetch(opts, page)
             if got is None:
-                continue
+                return
             status, body, error = got
             yield (
                 run_id * 100000 + page,
@@ -118,6 +124,10 @@ class PagedApiReader(DataSourceReader):
                 body,
                 error,
             )
+            items = count_items(opts["source"], status, body)
+            held += items
+            if not items or held >= most:
+                return
             if pause:
                 time.sleep(pause)
 

@@ -13,6 +13,21 @@ def _record(folder, page, status, body, error=None):
         json.dump({"status": status, "body": body, "error": error}, fh)
 
 
+def _read(spark, folder):
+    options = {"source": "MAL", "list": "top", "day": "20240614", "run_id": "5", "transport": "file", "path": folder}
+    return spark.read.format("paged_api").options(**options).load()
+
+
+def test_reads_on_until_enough_items_are_held(spark, tmp_path):
+    register(spark)
+    for page in range(1, 18):  # made-up pages of 20 items, two more than needed
+        items = [rest_item(page * 100 + i, f"T{page}-{i}") for i in range(20)]
+        _record(str(tmp_path), page, 200, json.dumps(rest_body(items)))
+    pages = _read(spark, str(tmp_path))
+    assert pages.count() == 15
+    assert Feeds(pages).rows().count() == 300
+
+
 def test_recorded_pages_feed_the_reading_rules(spark, tmp_path):
     register(spark)
     folder = str(tmp_path)
@@ -21,15 +36,8 @@ def test_recorded_pages_feed_the_reading_rules(spark, tmp_path):
     _record(folder, 2, 200, json.dumps(rest_body([rest_item(3, "C")])))
     _record(folder, 3, 429, '{"message": "Too many requests"}', "HTTP 429 for page 3")
     _record(folder, 4, 200, json.dumps(rest_body([rest_item(9, "Late")])))
-    pages = (
-        spark.read.format("paged_api")
-        .option("source", "MAL").option("list", "top").option("day", "20240614")
-        .option("run_id", "5").option("transport", "file").option("path", folder)
-        .option("max_pages", "6").option("pages_per_partition", "2")
-        .load()
-    )
-    assert pages.rdd.getNumPartitions() == 3
-    assert sorted(r["page"] for r in pages.collect()) == [1, 2, 3, 4]
+    pages = _read(spark, folder)
+    assert sorted(r["page"] for r in pages.collect()) == [1, 2, 3]
     f = Feeds(pages)
     assert sorted(r["id"] for r in f.rows().collect()) == [1, 2, 3]
     report = f.reading.report.first()
