@@ -1,6 +1,7 @@
 """Stream jobs: files arriving in shuffled order, repeated, across a restart, equal the batch jobs."""
 
 import collections
+import datetime
 import os
 import random
 
@@ -14,6 +15,9 @@ from ranklake.streaming import pages as sp
 from ranklake.streaming import rawfiles as sr
 from ranklake.sources.tables import read_index_snapshot
 from tests.compare import normalise
+from tests.pagebuilder import graphql_body, graphql_item, page, rest_body, rest_item
+
+LATER = datetime.datetime(2024, 6, 15)
 
 
 def _bag(df, cols):
@@ -102,3 +106,45 @@ def test_raw_file_stream_equals_batch(spark, sf001, tmp_path):
     out = sr.run_raw_to_formatted(spark, landing, root)
     expected = legacy.raw_to_formatted(spark, sf001)
     assert _bag(sr.read_formatted(spark, out), expected.columns) == _bag(expected, expected.columns)
+
+
+def _page_per_day(spark):
+    """Two made-up days of one list, an id leaving the list in between, as one file each."""
+    first = [page("MAL", 1, rest_body([rest_item(i, f"T{i}", score=8.0) for i in (1, 2)]), day="20240601")]
+    first += [page("ANI", 1, graphql_body([graphql_item(1, "T1", score=80)]), day="20240601")]
+    second = [page("MAL", 1, rest_body([rest_item(i, f"T{i}", score=8.0) for i in (3, 4)]), day="20240602", run_id=2)]
+    second += [page("ANI", 1, graphql_body([graphql_item(3, "T3", score=80)]), day="20240602", run_id=2)]
+    return [spark.createDataFrame(rows, schemas.FEED_PAGES) for rows in (first, second)]
+
+
+def _ids(state):
+    return sorted((r["doc_id"], r["day"]) for r in state.collect())
+
+
+def test_index_stream_keeps_earlier_batches(spark, tmp_path):
+    stream = sp.PageStream(spark, str(tmp_path / "lake"), "2024-06-03T00:00:00", outputs=("index",))
+    batches = _page_per_day(spark)
+    stream.process(batches[0], 0)
+    assert _ids(stream.index_state()) == [("1", "20240601"), ("2", "20240601")]
+    stream.process(batches[1], 1)
+    expected = [("1", "20240601"), ("2", "20240601"), ("3", "20240602"), ("4", "20240602")]
+    assert _ids(stream.index_state()) == expected
+    assert {r["day"]: r["accepted"] for r in stream.index_counts().collect()} == {"20240601": 2, "20240602": 2}
+
+
+def test_index_stream_replay_after_a_stop_between_its_writes(spark, tmp_path, monkeypatch):
+    stream = sp.PageStream(spark, str(tmp_path / "lake"), "2024-06-03T00:00:00", outputs=("index",))
+    stream.process(_page_per_day(spark)[0], 0)
+    # A later crawl of the day no longer lists id 2.
+    later = [page("MAL", 1, rest_body([rest_item(1, "T1", score=8.0)]), day="20240601", run_id=9, started=LATER)]
+    batch = spark.createDataFrame(later, schemas.FEED_PAGES)
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sp.ix, "upsert", stop)
+        with pytest.raises(InterruptedError):
+            stream.process(batch, 1)
+    stream.process(batch, 1)
+    assert _ids(stream.index_state()) == [("1", "20240601")]
