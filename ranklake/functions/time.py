@@ -28,3 +28,8 @@ def load_timestamp(run_ts: str | None) -> Column:
     if run_ts is None:
         return F.current_timestamp()
     return F.to_timestamp(F.lit(run_ts))
+
+
+def utc_date(instant: Column) -> Column:
+    """The date of an instant in UTC, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / 86_400_000_000).cast("int"))

@@ -110,6 +110,21 @@ def upsert(state: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
+def without_days(state: DataFrame, days: list[str], snapshot: DataFrame, combined: DataFrame) -> DataFrame:
+    """``state`` as if ``days`` had never been loaded.
+
+    Keys whose document comes from one of the days are decided again, from the
+    snapshot and the combined rows of the other days.
+    """
+    keys = state.where(F.col("day").isin(days)).select("index_name", "doc_id")
+    others = outcomes(bulk_actions(combined.where(~F.col("day").isin(days)))).where(F.col("ok"))
+    again = upsert(
+        snapshot.join(keys, ["index_name", "doc_id"], "left_semi"),
+        others.join(keys, ["index_name", "doc_id"], "left_semi"),
+    )
+    return state.where(F.col("day").isNull() | ~F.col("day").isin(days)).select(*again.columns).unionByName(again)
+
+
 def load(state: DataFrame, combined: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Loads combined rows into an index state; returns ``(new_state, outcomes)``."""
     results = outcomes(bulk_actions(combined))

@@ -3,7 +3,8 @@
 On a cluster the session is built by the application; these helpers only read
 its settings.  ``scratch_root`` returns the shared folder named by
 ``spark.checkpoint.dir`` and sets one only when the session has none, which is
-the case in local tests.
+the case in local tests.  On a cluster the setting is required, as executors
+share no local folder.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="ranklake-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
@@ -63,9 +66,12 @@ def stash(df, name: str = "stash"):
     """Writes ``df`` as a Parquet table in the shared checkpoint folder and reads it back.
 
     Cuts the lineage like a reliable checkpoint, with columnar files that are
-    quick to write and scan.  The folder is new for every call.
+    quick to write and scan.  The folder is new for every call and is deleted
+    when the application ends.
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
     df.write.parquet(path)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jpath)
     return spark.read.parquet(path)

@@ -11,7 +11,9 @@ Layout under a lake root::
     runs/completed/day=<D>                        marker of a finished day
 
 Snapshot writes use dynamic partition overwrite: a rerun replaces exactly the
-partitions it writes and leaves other days alone.  The index state is never
+partitions it covers and leaves other days alone.  A covered partition without
+rows gets a marker row, null in all but the partition columns, which readers
+drop; so an empty result replaces an older one, too.  The index state is never
 overwritten in place; each load writes the next version.
 """
 
@@ -40,8 +42,12 @@ def _with_parts(schema: StructType, parts: list[str]) -> StructType:
     return StructType(list(schema.fields) + [StructField(p, StringType()) for p in parts if p not in named])
 
 
-def write_partitions(df: DataFrame, path: str, parts: list[str], fmt: str = "parquet") -> None:
-    """Writes ``df`` partitioned by ``parts``, replacing only the partitions it holds."""
+def write_partitions(
+    df: DataFrame, path: str, parts: list[str], fmt: str = "parquet", covered: DataFrame | None = None
+) -> None:
+    """Writes ``df`` partitioned by ``parts``, replacing the partitions it holds and those ``covered`` lists."""
+    if covered is not None:
+        df = df.unionByName(covered.select(*parts).distinct(), allowMissingColumns=True)
     writer = (
         df.repartition(*parts)
         .write.mode("overwrite")
@@ -54,27 +60,34 @@ def write_partitions(df: DataFrame, path: str, parts: list[str], fmt: str = "par
         writer.parquet(path)
 
 
-def write_raw_feeds(rows: DataFrame, root: str) -> None:
+def drop_markers(df: DataFrame, parts: list[str]) -> DataFrame:
+    """The rows of a partitioned table without those that only mark an empty partition."""
+    return df.dropna("all", subset=[c for c in df.columns if c not in parts])
+
+
+def write_raw_feeds(rows: DataFrame, root: str, covered: DataFrame | None = None) -> None:
     """Raw zone: each feed list-day as JSON Lines of canonical records (nulls kept)."""
     cols = FEED_PARTS + [f.name for f in schemas.CANONICAL.fields]
-    write_partitions(rows.select(*cols), zone_path(root, "raw", "feeds"), FEED_PARTS, fmt="json")
+    write_partitions(rows.select(*cols), zone_path(root, "raw", "feeds"), FEED_PARTS, "json", covered)
 
 
 def read_raw_feeds(spark: SparkSession, root: str, days: list[str] | None = None) -> DataFrame:
-    """Raw zone records with the declared canonical schema (JSON Lines or indented arrays)."""
+    """Raw zone records with the declared canonical schema (JSON Lines)."""
     df = spark.read.schema(_with_parts(schemas.CANONICAL, FEED_PARTS)).json(zone_path(root, "raw", "feeds"))
+    df = drop_markers(df, FEED_PARTS)
     return df if days is None else df.where(F.col("day").isin(days))
 
 
-def raw_to_formatted_zone(spark: SparkSession, root: str, days: list[str]) -> None:
+def raw_to_formatted_zone(spark: SparkSession, root: str, days: list[str], covered: DataFrame | None = None) -> None:
     """Formatted zone: the raw records of ``days`` as Parquet, same rows and columns."""
-    write_partitions(read_raw_feeds(spark, root, days), zone_path(root, "formatted", "feeds"), FEED_PARTS)
+    rows = read_raw_feeds(spark, root, days)
+    write_partitions(rows, zone_path(root, "formatted", "feeds"), FEED_PARTS, covered=covered)
 
 
 def read_formatted_feeds(spark: SparkSession, root: str, days: list[str] | None = None) -> DataFrame:
     """Formatted feed records; a ``day`` filter prunes partitions."""
     path = zone_path(root, "formatted", "feeds")
-    df = spark.read.schema(_with_parts(schemas.CANONICAL, FEED_PARTS)).parquet(path)
+    df = drop_markers(spark.read.schema(_with_parts(schemas.CANONICAL, FEED_PARTS)).parquet(path), FEED_PARTS)
     return df if days is None else df.where(F.col("day").isin(days))
 
 
@@ -92,15 +105,15 @@ def read_status(spark: SparkSession, root: str, days: list[str] | None = None) -
     return df if days is None else df.where(F.col("day").isin(days))
 
 
-def write_usage(combined: DataFrame, root: str) -> None:
+def write_usage(combined: DataFrame, root: str, covered: DataFrame | None = None) -> None:
     """Usage zone: combined rows, one partition per list-day."""
-    write_partitions(combined, zone_path(root, "usage", "combined"), USAGE_PARTS)
+    write_partitions(combined, zone_path(root, "usage", "combined"), USAGE_PARTS, covered=covered)
 
 
 def read_usage(spark: SparkSession, root: str, days: list[str] | None = None) -> DataFrame:
     """Combined rows of the usage zone in their declared column order."""
     df = spark.read.schema(schemas.COMBINED).parquet(zone_path(root, "usage", "combined"))
-    df = df.select(*[f.name for f in schemas.COMBINED.fields])
+    df = drop_markers(df, USAGE_PARTS).select(*[f.name for f in schemas.COMBINED.fields])
     return df if days is None else df.where(F.col("day").isin(days))
 
 
@@ -131,10 +144,10 @@ def write_index_state(spark: SparkSession, state: DataFrame, root: str) -> int:
     return nxt
 
 
-def write_rejects(outcomes: DataFrame, root: str) -> None:
+def write_rejects(outcomes: DataFrame, root: str, covered: DataFrame | None = None) -> None:
     """Rejected documents with their reason, as JSON Lines per day, rewritten on each run."""
     rejects = outcomes.where(~F.col("ok")).select("index_name", "doc_id", "day", "doc", "error")
-    write_partitions(rejects, zone_path(root, "index", "rejects"), ["day"], fmt="json")
+    write_partitions(rejects, zone_path(root, "index", "rejects"), ["day"], "json", covered)
 
 
 def completed_days(spark: SparkSession, root: str) -> set[str]:
@@ -148,16 +161,16 @@ def mark_completed(spark: SparkSession, root: str, day: str) -> None:
     fs.touch(spark, os.path.join(zone_path(root, "runs", "completed"), f"day={day}"))
 
 
-def write_invalid_items(invalid: DataFrame, root: str) -> None:
+def write_invalid_items(invalid: DataFrame, root: str, covered: DataFrame | None = None) -> None:
     """Quarantine of kept items lacking a required field: raw JSON and reason, per day."""
     cols = ["source", "list", "day", "ranking", "item_id", "field", "item"]
-    write_partitions(invalid.select(*cols), zone_path(root, "quarantine", "items"), ["day"], fmt="json")
+    write_partitions(invalid.select(*cols), zone_path(root, "quarantine", "items"), ["day"], "json", covered)
 
 
-def write_usage_counts(usage: DataFrame, root: str) -> None:
+def write_usage_counts(usage: DataFrame, root: str, covered: DataFrame | None = None) -> None:
     """Row count of every written usage list-day."""
     counts = usage.groupBy("list", "day").agg(F.count(F.lit(1)).alias("rows"))
-    write_partitions(counts, zone_path(root, "usage", "combined_counts"), ["day"])
+    write_partitions(counts, zone_path(root, "usage", "combined_counts"), ["day"], covered=covered)
 
 
 def write_quarantined_files(quarantined: DataFrame, root: str) -> None:

@@ -1,13 +1,16 @@
 """Sinks read back: daily snapshots, reruns, the index versions, rejects and the legacy zone."""
 
 import collections
+import datetime
 import os
 
 from pyspark.sql import functions as F
 
-from ranklake.plans import daily, feeds, legacy, usage
+from ranklake import schemas
+from ranklake.plans import daily, feeds, legacy, reports, usage
 from ranklake.sources import lake
 from tests.compare import normalise
+from tests.pagebuilder import graphql_body, graphql_item, page, rest_body, rest_item, write_tables
 
 
 def _bag(df):
@@ -98,3 +101,48 @@ def test_backfill_restart_equals_one_run(spark, sf001, tmp_path):
     expected = usage.index_load(spark, sf001)
     for root in (stopped, str(tmp_path / "whole")):
         assert _bag(lake.read_index_state(spark, root).select(*expected.columns)) == _bag(expected)
+
+
+LATER = datetime.datetime(2024, 6, 15)
+
+
+def _run(spark, root, pages, day="20240614"):
+    snapshot = spark.createDataFrame([], schemas.INDEX_SNAPSHOT)
+    landed = spark.createDataFrame(pages, schemas.FEED_PAGES)
+    daily.run_days(spark, landed, snapshot, [day], "2024-06-16T00:00:00", root)
+    return {r["id"]: (r["ranking_MAL"], r["ranking_ANI"]) for r in lake.read_usage(spark, root, [day]).collect()}
+
+
+def _index(spark, root):
+    return {r["doc_id"]: r["ranking_MAL"] for r in lake.read_index_state(spark, root).collect()}
+
+
+def test_rerun_replaces_the_day_even_with_nothing(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    rest = page("MAL", 1, rest_body([rest_item(1, "A", score=8.0), rest_item(2, "B", score=7.0)]))
+    graphql = page("ANI", 1, graphql_body([graphql_item(1, "A", score=80), graphql_item(2, "B", score=70)]))
+    assert _run(spark, root, [rest, graphql]) == {1: (1, 1), 2: (2, 2)}
+    assert _index(spark, root) == {"1": 1, "2": 2}
+    # The titles change places, then one leaves the list.
+    swapped = page("MAL", 1, rest_body([rest_item(2, "B", score=7.0), rest_item(1, "A", score=8.0)]), run_id=2, started=LATER)
+    assert _run(spark, root, [rest, graphql, swapped]) == {1: (2, 1), 2: (1, 2)}
+    assert _index(spark, root) == {"1": 2, "2": 1}
+    empty = page("ANI", 1, graphql_body([]), run_id=3, started=LATER)
+    alone = page("MAL", 1, rest_body([rest_item(2, "B", score=7.0)]), run_id=4, started=LATER + datetime.timedelta(1))
+    found = _run(spark, root, [rest, graphql, swapped, empty, alone])
+    assert list(found) == [2] and found[2][0] == 1 and found[2][1] != 2
+    assert _index(spark, root) == {"2": 1}
+    failed = page("MAL", 1, None, status=None, run_id=5, started=LATER + datetime.timedelta(2))
+    assert _run(spark, root, [rest, graphql, swapped, empty, alone, failed]) == {}
+    assert _index(spark, root) == {}
+
+
+def test_late_runs_count_days_in_utc(spark, tmp_path):
+    started = datetime.datetime(2024, 6, 14, 23, 30, tzinfo=datetime.timezone.utc)
+    write_tables(spark, str(tmp_path), [page("MAL", 1, rest_body([rest_item(1, "A")]), started=started)])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert reports.late_runs(spark, str(tmp_path)).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
