@@ -75,3 +75,21 @@ SELECT coalesce(m.list, a.list) AS list, coalesce(m.day, a.day) AS day, m.id AS
        a.averageScore AS averageScore_ANI
 FROM m FULL OUTER JOIN a ON m.list = a.list AND m.day = a.day AND m.id = a.mal_key
 """
+
+CATALOGUE_AS_OF = KEPT_ITEMS_CTE + """
+, cv AS (SELECT DISTINCT ON (media_id, updated_at) * FROM media_catalogue ORDER BY media_id, updated_at),
+days AS (SELECT DISTINCT day, strptime(day, '%Y%m%d') AS began FROM feed),
+as_of AS (
+    SELECT d.day, cv.*, row_number() OVER (PARTITION BY d.day, media_id ORDER BY updated_at DESC) AS rn
+    FROM days d JOIN cv ON cv.updated_at <= d.began
+),
+by_feed AS (
+    SELECT 'ANI' AS source, media_id AS id, * EXCLUDE (rn) FROM as_of WHERE rn = 1
+    UNION ALL
+    SELECT 'MAL', id_mal, * EXCLUDE (rn) FROM as_of WHERE rn = 1 AND id_mal IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY day, id_mal ORDER BY media_id) = 1
+)
+SELECT f.source, f.list, f.day, f.ranking, f.id, c.media_id, c.format, c.season, c.season_year, c.average_score,
+       c.popularity, c.updated_at
+FROM feed f LEFT JOIN by_feed c ON c.source = f.source AND c.day = f.day AND c.id = f.id
+"""
