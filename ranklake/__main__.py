@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from ranklake.plans import daily
 from ranklake.session import local_session
 
-JOB_MODULES = ["feeds", "reports", "usage", "catalogue", "history", "quality", "legacy", "analytics", "daily", "streams"]
+JOB_MODULES = ["feeds", "reports", "usage", "export", "catalogue", "history", "quality", "legacy", "analytics", "daily", "streams"]
 
 
 def find_job(name: str):
@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     b = sub.add_parser("backfill", help="run every landed day not yet completed")
     b.add_argument("--tables", required=True)
     b.add_argument("--root", required=True)
-    b.add_argument("--days-per-batch", type=int)
+    b.add_argument("--days-per-batch", type=int, default=60)
     b.add_argument("--run-ts")
     j = sub.add_parser("job", help="run one job and write its result as Parquet")
     j.add_argument("name")

@@ -74,11 +74,6 @@ def combine(
     return filled.select(*ordered, load_timestamp(run_ts).alias("timestamp"))
 
 
-def eligible_list_days(status: DataFrame) -> DataFrame:
-    """``(list, day)`` where both feeds have a counted run and neither failed."""
-    return status.where(F.col("eligible")).select("list", "day").distinct()
-
-
 def combine_feeds(rows: DataFrame, run_ts: str | None) -> DataFrame:
     """Combined rows from feed rows already restricted to eligible list-days."""
     rest = rows.where(F.col("source") == "MAL")

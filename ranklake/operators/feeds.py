@@ -141,7 +141,7 @@ class Feeds:
         Rows, status and invalid items then all read the stored plan instead
         of each parsing the bodies again.
         """
-        self.plan = stash(self.plan, "read-plan")
+        self.plan = stash(self.plan.drop("items", "ends", "end_reason", "end_page"), "read-plan")
         return self
 
     def _kept(self) -> DataFrame:
@@ -166,6 +166,7 @@ class Feeds:
         bad = self.kept.where(F.col("invalid_field").isNotNull())
         return bad.select(
             *RUN_KEYS,
+            "run_id",
             "ranking",
             F.when(F.col("invalid_field").isin("mal_id", "id"), F.lit(None).cast("bigint"))
             .otherwise(item_id(F.col("item")))

@@ -54,10 +54,25 @@ def bulk_actions(combined: DataFrame) -> DataFrame:
     )
 
 
-def outcomes(actions: DataFrame) -> DataFrame:
-    """Each submitted action with ``ok`` and the reject ``error`` (a document needs a key)."""
+def outcomes(actions: DataFrame, replies: DataFrame | None = None) -> DataFrame:
+    """Each submitted action with ``ok``, and the ``status`` and ``error`` of its reject.
+
+    A document needs a key.  With the ``replies`` of a search index it must be accepted
+    there as well; rows of one day with one key share their outcome.
+    """
     ok = F.col("doc_id").isNotNull()
-    return actions.withColumn("ok", ok).withColumn("error", F.when(~ok, F.lit("missing document key")))
+    no_key = F.when(~ok, F.lit("missing document key"))
+    if replies is None:
+        return actions.withColumns({"ok": ok, "status": F.lit(None).cast("int"), "error": no_key})
+    key = ["index_name", "day", "doc_id"]
+    refused = replies.where(~F.col("accepted")).groupBy(*key).agg(F.max(F.struct("status", "error")).alias("_refusal"))
+    joined = actions.join(refused, key, "left")
+    return joined.select(
+        *actions.columns,
+        (ok & F.col("_refusal").isNull()).alias("ok"),
+        F.col("_refusal.status"),
+        F.coalesce(no_key, "_refusal.error").alias("error"),
+    )
 
 
 # Variant type names that count as each column's type in a stored document.
@@ -90,8 +105,8 @@ def snapshot_state(snapshot: DataFrame) -> DataFrame:
     return parsed.select("index_name", "doc_id", F.lit(None).cast("string").alias("day"), *values, "doc")
 
 
-def _version() -> Column:
-    # Newer day first; snapshot documents (no day) lose to any load.
+def version() -> Column:
+    """Orders the documents of one key: newer day first; snapshot documents (no day) lose to any load."""
     return F.struct(
         F.col("day").isNotNull().alias("loaded"),
         F.coalesce(F.col("day"), F.lit("")).alias("day"),
@@ -104,7 +119,7 @@ def upsert(state: DataFrame, accepted: DataFrame) -> DataFrame:
     """New index state: per key the winning document of old state and accepted actions."""
     cols = STATE_COLUMNS + ["doc"]
     both = state.select(*cols).unionByName(accepted.select(*cols))
-    winner = F.max_by(F.struct(*[F.col(c) for c in cols[2:]]), _version())
+    winner = F.max_by(F.struct(*[F.col(c) for c in cols[2:]]), version())
     return both.groupBy("index_name", "doc_id").agg(winner.alias("_w")).select(
         "index_name", "doc_id", *[F.col(f"_w.{c}").alias(c) for c in cols[2:]]
     )
@@ -125,8 +140,8 @@ def without_days(state: DataFrame, days: list[str], snapshot: DataFrame, combine
     return state.where(F.col("day").isNull() | ~F.col("day").isin(days)).select(*again.columns).unionByName(again)
 
 
-def load(state: DataFrame, combined: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load(state: DataFrame, combined: DataFrame, replies: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Loads combined rows into an index state; returns ``(new_state, outcomes)``."""
-    results = outcomes(bulk_actions(combined))
+    results = outcomes(bulk_actions(combined), replies)
     new_state = upsert(state, results.where(F.col("ok")))
     return new_state, results

@@ -173,9 +173,7 @@ REPORT_COLUMNS = [
 class PageReading:
     """Reading of the counted runs of a set of landed pages (one or both feeds).
 
-    ``plan`` is the per-page read plan; ``report`` has one row per counted
-    run; ``kept_items`` the items of the pages read, ranked from 1 by
-    position and cut at ``cap``.
+    ``plan`` is the per-page read plan; ``report`` has one row per counted run.
     """
 
     def __init__(self, pages: DataFrame, cap: int | None = DEFAULT_CAP):
@@ -186,10 +184,3 @@ class PageReading:
     def report(self) -> DataFrame:
         """One row per ``(source, list, day)``: where and why reading of its counted run stopped."""
         return self.plan.where(F.col("page_no") == 1).select(*RUN_KEYS, *REPORT_COLUMNS)
-
-    def kept_items(self) -> DataFrame:
-        """One row per kept item: run keys, ``run_id``, ``page``, ``pos``, ``ranking``, ``item`` (Variant)."""
-        exploded = self.plan.where(F.col("read")).select(
-            *RUN_KEYS, "run_id", "page", "offset", F.posexplode("kept").alias("pos", "item")
-        )
-        return exploded.withColumn("ranking", (F.col("offset") + F.col("pos") + 1).cast("long")).drop("offset")

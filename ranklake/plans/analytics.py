@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ranklake.operators.graph import connected_components
 from ranklake.plans.feeds import combine_ratings, feed_rows
+from ranklake.session import stash
 from ranklake.sources.tables import read_catalogue
 
 # Reciprocal rank fusion constant: a title's consensus score is the sum over
@@ -26,11 +27,13 @@ def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     ids becomes one hub node joined to each of them, so links grow with ids,
     not with pairs; hubs count only when both feeds use the title.
     """
-    rows = feed_rows(spark, data_dir).where(F.col("id").isNotNull())
-    nodes = rows.select("source", "id").distinct()
-    titled = rows.where(F.col("title.romaji").isNotNull()).select(
-        "source", "id", F.col("title.romaji").alias("romaji")
-    ).distinct()
+    return _clusters(feed_rows(spark, data_dir).where(F.col("id").isNotNull()), read_catalogue(spark, data_dir))
+
+
+def _clusters(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    names = stash(rows.select("source", "id", F.col("title.romaji").alias("romaji")).distinct(), "title-names")
+    nodes = names.select("source", "id").distinct()
+    titled = names.where(F.col("romaji").isNotNull())
     shared = (
         titled.groupBy("romaji")
         .agg(F.count_if(F.col("source") == "MAL").alias("_m"), F.count_if(F.col("source") == "ANI").alias("_a"))
@@ -39,7 +42,7 @@ def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     hub = F.struct(F.lit(1).alias("kind"), F.lit("").alias("source"), F.lit(0).cast("bigint").alias("id"), F.col("romaji").alias("text"))
     title_edges = titled.join(shared, "romaji").select(_real(F.col("source"), F.col("id")).alias("src"), hub.alias("dst"))
-    cat = read_catalogue(spark, data_dir).where(F.col("id_mal").isNotNull()).select(
+    cat = catalogue.where(F.col("id_mal").isNotNull()).select(
         F.col("media_id").alias("ani"), F.col("id_mal").alias("mal")
     ).distinct()
     ani_nodes = nodes.where(F.col("source") == "ANI").select(F.col("id").alias("ani"))
@@ -61,6 +64,37 @@ def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def title_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per title of both feeds: its ids, names, latest scores, and first and last day.
+
+    Each name and score is the first known one of the title's rows, newest day first,
+    then by source, list and ranking.
+    """
+    rows = feed_rows(spark, data_dir).where(F.col("id").isNotNull())
+    rows = stash(rows.select("source", "id", "day", "list", "ranking", "title", "averageScore"), "title-rows")
+    clusters = _clusters(rows, read_catalogue(spark, data_dir)).drop("size")
+    order = F.struct(-F.unix_date(F.to_date("day", "yyyyMMdd")), "source", "list", "ranking")
+
+    def first_known(value: Column) -> Column:
+        return F.min_by(value, F.when(value.isNotNull(), order))
+
+    def ids(source: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("source") == source, F.col("id"))))
+
+    def score(source: str) -> Column:
+        return first_known(F.when(F.col("source") == source, F.col("averageScore")))
+
+    return rows.join(clusters, ["source", "id"]).groupBy("cluster_source", "cluster_id").agg(
+        ids("MAL").alias("mal_ids"),
+        ids("ANI").alias("ani_ids"),
+        *[first_known(F.col(f"title.{name}")).alias(name) for name in ("romaji", "english", "native")],
+        score("MAL").alias("score_MAL"),
+        score("ANI").alias("score_ANI"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+    )
+
+
 def consensus_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """One consensus ranking per list-day, fusing both feeds' ranks.
 
@@ -88,8 +122,8 @@ def consensus_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 class ScoreMapping:
     """A straight line ``a + b * x`` from the REST score to the GraphQL score.
 
-    Fitted by least squares from one aggregate of sums, so fitting reads the
-    training rows once and only five numbers reach the driver.
+    Fitted by least squares in one aggregate.  Equal REST scores throughout give
+    a flat line at the mean GraphQL score.
     """
 
     def __init__(self, intercept: float | None, slope: float | None):
@@ -98,20 +132,10 @@ class ScoreMapping:
 
     @classmethod
     def fit(cls, pairs: DataFrame, x: str = "x", y: str = "y") -> "ScoreMapping":
-        s = pairs.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(x).alias("sx"),
-            F.sum(y).alias("sy"),
-            F.sum(F.col(x) * F.col(x)).alias("sxx"),
-            F.sum(F.col(x) * F.col(y)).alias("sxy"),
-        ).first()
-        n = s["n"]
-        if not n:
+        slope, intercept, mean = pairs.agg(F.regr_slope(y, x), F.regr_intercept(y, x), F.avg(y)).first()
+        if mean is None:
             return cls(None, None)
-        mean_x, mean_y = s["sx"] / n, s["sy"] / n
-        var = s["sxx"] / n - mean_x * mean_x
-        slope = (s["sxy"] / n - mean_x * mean_y) / var if var > 1e-12 else 0.0
-        return cls(mean_y - slope * mean_x, slope)
+        return cls(mean, 0.0) if slope is None else cls(intercept, slope)
 
     def predict(self, x: Column) -> Column:
         if self.slope is None:

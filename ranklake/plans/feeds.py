@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ranklake.operators.combine import combine_feeds
 from ranklake.operators.feeds import FEED_COLUMNS, Feeds, item_id, source_pages
-from ranklake.operators.pages import RUN_KEYS, counted_runs, dedup_pages, with_items
+from ranklake.operators.pages import RUN_KEYS, counted_runs, with_items
 from ranklake.plans.params import resolve_run_ts
 from ranklake.session import stash
+from ranklake.sources import lake
 from ranklake.sources.tables import read_feed_pages
 
 
@@ -95,27 +96,58 @@ def feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept feed items that lack a required field and so fail their list-day."""
-    return feeds(spark, data_dir).invalid_items().drop("item")
+    return feeds(spark, data_dir).invalid_items().drop("run_id", "item")
 
 
-def eligible_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of both feeds for list-days usable in both, materialised once.
+def feed_items_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Kept feed items that fail validation, each with its raw JSON and run, for inspection and replay.
+
+    With a lake ``root`` they are also written there, in place of each landed
+    list-day's earlier quarantine.
+    """
+    invalid = feeds(spark, data_dir).invalid_items()
+    if root is not None:
+        invalid = stash(invalid, "invalid-items")
+        lake.write_invalid_items(invalid, root, read_feed_pages(spark, data_dir).select(*RUN_KEYS).distinct())
+    return invalid.select(*RUN_KEYS, "ranking", "run_id", "field", "item")
+
+
+def eligible_rows(spark: SparkSession, data_dir: str, last_day: str | None = None) -> DataFrame:
+    """Rows of both feeds for list-days usable in both (up to ``last_day``), materialised once.
 
     Both sides of the combine read this table; storing it once in the
     session's shared checkpoint folder keeps the ingest from running twice
     and cuts the lineage.
     """
-    return stash(feeds(spark, data_dir).rows(eligible_only=True), "eligible-rows")
+    pages = read_feed_pages(spark, data_dir)
+    if last_day is not None:
+        pages = pages.where(F.col("day") <= last_day)
+    return stash(Feeds(pages).rows(eligible_only=True), "eligible-rows")
 
 
-def combine_ratings(spark: SparkSession, data_dir: str, run_ts: str | None = None) -> DataFrame:
-    """The side-by-side usage table of every list and day with both feeds usable."""
-    return combine_feeds(eligible_rows(spark, data_dir), resolve_run_ts(spark, run_ts))
+def combine_ratings(
+    spark: SparkSession, data_dir: str, run_ts: str | None = None, last_day: str | None = None
+) -> DataFrame:
+    """The side-by-side usage table of every list and day (up to ``last_day``) with both feeds usable."""
+    return combine_feeds(eligible_rows(spark, data_dir, last_day), resolve_run_ts(spark, run_ts))
+
+
+def without_copies(pages: DataFrame) -> DataFrame:
+    """Pages read from files, one row per ``fetch_id``, without moving their bodies.
+
+    The few extra copies are found from ids and file positions alone, and then left out.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("place")
+    places = pages.select("fetch_id", place)
+    first = places.groupBy("fetch_id").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeated = first.select(F.col("fetch_id").alias("repeated_id"), "first")
+    extra = places.join(repeated, F.col("fetch_id").eqNullSafe(F.col("repeated_id"))).where("place != first")
+    return pages.select("*", place).join(stash(extra.select("place"), "page-copies"), "place", "left_anti").drop("place")
 
 
 def page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every usable landed page, all runs, no cap."""
-    pages = with_items(dedup_pages(read_feed_pages(spark, data_dir))).where(F.col("state").isin("ok", "empty"))
+    pages = with_items(without_copies(read_feed_pages(spark, data_dir))).where(F.col("state").isin("ok", "empty"))
     exploded = pages.select(
         "fetch_id", "run_id", "source", "list", "day", "page", F.posexplode("items").alias("pos", "item")
     )

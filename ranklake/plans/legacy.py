@@ -9,6 +9,7 @@ from ranklake.operators import rawzone as rz
 from ranklake.operators.combine import combine
 from ranklake.plans.feeds import feed_rows
 from ranklake.plans.params import resolve_run_ts
+from ranklake.session import stash
 from ranklake.sources import lake
 from ranklake.sources.tables import read_raw_files
 
@@ -39,7 +40,8 @@ def legacy_history_combine(spark: SparkSession, data_dir: str, run_ts: str | Non
 
 def full_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rank history over legacy files and captured pages; pages win a shared list-day."""
-    pages = feed_rows(spark, data_dir).withColumn("origin", F.lit("pages"))
+    ranked = feed_rows(spark, data_dir).select("source", "list", "day", "id", "ranking", "averageScore")
+    pages = stash(ranked, "ranked-rows").withColumn("origin", F.lit("pages"))
     legacy = raw_to_formatted(spark, data_dir).withColumn("origin", F.lit("legacy"))
     held = pages.select("source", "list", "day").distinct()
     legacy = legacy.join(held, ["source", "list", "day"], "left_anti")
@@ -57,8 +59,6 @@ def full_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-
-
 def convert_raw_zone(spark: SparkSession, data_dir: str, root: str, run_ts: str | None = None) -> None:
     """Writes the legacy raw zone into the lake: formatted Parquet per source, list and day,
     the quarantine of unparseable files, and the usage snapshot of every legacy list-day."""

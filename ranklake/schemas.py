@@ -139,3 +139,15 @@ INDEX_SNAPSHOT = StructType(
         StructField("doc", StringType()),
     ]
 )
+
+INDEX_REFUSALS = StructType(
+    [
+        StructField("refusal_id", LongType()),
+        StructField("index_name", StringType()),
+        StructField("day", StringType()),
+        StructField("doc_id", StringType()),
+        StructField("refused_at", TimestampType()),
+        StructField("status", IntegerType()),
+        StructField("error", StringType()),
+    ]
+)

@@ -8,6 +8,7 @@ Layout under a lake root::
     usage/combined/list=<L>/day=<D>/              Parquet, combined rows
     index/state/v=<n>/                            Parquet, one row per document key
     index/rejects/day=<D>/                        JSON Lines, rejected documents
+    runs/load_counts/day=<D>/                     Parquet, documents accepted and rejected
     runs/completed/day=<D>                        marker of a finished day
 
 Snapshot writes use dynamic partition overwrite: a rerun replaces exactly the
@@ -146,10 +147,18 @@ def write_index_state(spark: SparkSession, state: DataFrame, root: str) -> int:
 
 def write_rejects(outcomes: DataFrame, root: str, covered: DataFrame | None = None) -> None:
     """Rejected documents with their reason, as JSON Lines per day, rewritten on each run."""
-    rejects = outcomes.where(~F.col("ok")).select("index_name", "doc_id", "day", "doc", "error")
+    rejects = outcomes.where(~F.col("ok")).select("index_name", "doc_id", "day", "doc", "status", "error")
     write_partitions(rejects, zone_path(root, "index", "rejects"), ["day"], "json", covered)
 
 
+def write_load_counts(outcomes: DataFrame, root: str, covered: DataFrame | None = None) -> None:
+    """Documents accepted and rejected by each day's load."""
+    counts = outcomes.groupBy("day").agg(
+        F.count_if("ok").alias("accepted"), F.count_if(~F.col("ok")).alias("rejected")
+    )
+    write_partitions(counts, zone_path(root, "runs", "load_counts"), ["day"], covered=covered)
+
+
 def completed_days(spark: SparkSession, root: str) -> set[str]:
     """Days whose daily flow finished."""
     names = fs.list_names(spark, zone_path(root, "runs", "completed"))
@@ -163,7 +172,7 @@ def mark_completed(spark: SparkSession, root: str, day: str) -> None:
 
 def write_invalid_items(invalid: DataFrame, root: str, covered: DataFrame | None = None) -> None:
     """Quarantine of kept items lacking a required field: raw JSON and reason, per day."""
-    cols = ["source", "list", "day", "ranking", "item_id", "field", "item"]
+    cols = ["source", "list", "day", "run_id", "ranking", "item_id", "field", "item"]
     write_partitions(invalid.select(*cols), zone_path(root, "quarantine", "items"), ["day"], "json", covered)
 
 

@@ -41,3 +41,8 @@ def read_raw_files(spark: SparkSession, root: str) -> DataFrame:
 def read_index_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Export of the search index, one row per stored document."""
     return _read(spark, root, "index_snapshot", schemas.INDEX_SNAPSHOT)
+
+
+def read_index_refusals(spark: SparkSession, root: str) -> DataFrame:
+    """The search index's refusals of documents sent in bulk, one row per refusal."""
+    return _read(spark, root, "index_refusals", schemas.INDEX_REFUSALS)

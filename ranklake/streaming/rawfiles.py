@@ -62,9 +62,3 @@ def read_formatted(spark: SparkSession, out: str) -> DataFrame:
     """Formatted records written by the stream."""
     t = spark.read.parquet(out).withColumn("day", F.col("day").cast("string"))
     return t.where(F.col("kind") == "record").select(*rz.RAW_COLUMNS)
-
-
-def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    """Quarantined files written by the stream, with their path and reason."""
-    t = spark.read.parquet(out).withColumn("day", F.col("day").cast("string"))
-    return t.where(F.col("kind") == "quarantine").select("path", "reason", "source", "list", "day")

@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-TABLES = ("feed_pages", "media_catalogue", "raw_files", "index_snapshot")
+TABLES = ("feed_pages", "media_catalogue", "raw_files", "index_snapshot", "index_refusals")
 
 
 def normalise(v):
