@@ -220,7 +220,9 @@ def train(
         "pooled array<float>",
         lambda batch: ([pool(text, vectors).astype(np.float32) for text in batch],),
     )
-    rows = pooled.toPandas().sort_values("doc_id", kind="stable")
+    # Rows that repeat an id count once, so the driver gets no more rows than labels were drawn.
+    pooled = pooled.groupBy("doc_id", "label").agg(F.min("pooled").alias("pooled"))
+    rows = pooled.toPandas().sort_values(["doc_id", "label"])
     y = rows["label"].to_numpy(float)
     if len(set(y)) < 2:
         return QualityModel(vectors, None, float(y.mean()) if len(y) else 0.5)

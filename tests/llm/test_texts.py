@@ -112,6 +112,9 @@ def test_quality_model_generalises(spark, odd_docs, no_docs):
     assert sum((row.score >= 0.5) == (row.quality == 1) for row in left) > 0.95 * len(left)
     scores = [row.score for row in model.score(odd_docs, ["doc_id"]).collect()]
     assert len(scores) == odd_docs.count() and all(0 <= score <= 1 for score in scores)
+    repeated = docs.unionByName(odd_docs, True)
+    again = quality_model.train(repeated.unionAll(repeated), docs.where("doc_id % 4 != 0").select("doc_id", "quality"))
+    assert [row.score for row in again.score(odd_docs, ["doc_id"]).collect()] == pytest.approx(scores, abs=1e-4)
     unlabelled = quality_model.train(no_docs, docs.limit(0).select("doc_id", "quality"))
     assert {row.score for row in unlabelled.score(odd_docs, ["doc_id"]).collect()} == {0.5}
 
