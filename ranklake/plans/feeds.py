@@ -147,10 +147,15 @@ def without_copies(pages: DataFrame) -> DataFrame:
 
 def page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every usable landed page, all runs, no cap."""
-    pages = with_items(without_copies(read_feed_pages(spark, data_dir))).where(F.col("state").isin("ok", "empty"))
-    exploded = pages.select(
-        "fetch_id", "run_id", "source", "list", "day", "page", F.posexplode("items").alias("pos", "item")
-    )
+    landed = read_feed_pages(spark, data_dir)
+    pages = without_copies(landed)
+    cores = spark.sparkContext.defaultParallelism
+    if landed.rdd.getNumPartitions() < cores:
+        pages = pages.repartition(cores)  # few files would leave most cores idle while bodies are parsed
+    # An outer explode infers no filter on the items, which would parse every body a second time at the scan.
+    exploded = with_items(pages).select(
+        "fetch_id", "run_id", "source", "list", "day", "page", F.posexplode_outer("items").alias("pos", "item")
+    ).where(F.col("pos").isNotNull())
     return exploded.select(
         "fetch_id",
         "run_id",
