@@ -1,10 +1,11 @@
 """Quality rules: a few counts, then how far a text's make-up diverges from its language.
 
 Two histograms describe a text: its classes of characters and its common words.
-Each language's reference is the mean histogram of its documents that pass the
-base rules.  A document is dropped when the Jensen-Shannon distance of either
-histogram to the nearest reference is above its limit.  A guard exempts texts that
-are too short for a histogram to mean much.
+Each language's reference comes from its documents that pass the base rules and are
+long enough for a histogram to mean much.  It is the mean histogram of their nearer
+half, so that junk among them does not shift it.  The spread of their Jensen-Shannon
+distances to it gives the language's limits.  A document is dropped when either of its
+histograms lies beyond the limit of the nearest reference, unless it is too short.
 
 Defined results: null and empty texts have no words and fail the base rules; a
 document in no known language is compared with all references like any other;
@@ -14,7 +15,7 @@ without any reference only the base rules count.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -61,8 +62,24 @@ class Limits(NamedTuple):
     #: Least length for each histogram to count.
     guard_words: int = 100
     guard_chars: int = 200
-    word_distance: float = 0.325
-    char_distance: float = 0.3
+    #: Interquartile ranges above the upper quartile of a language's distances.  Characters get
+    #: more, as figures, addresses and names spread good texts far.
+    word_ranges: float = 1.5
+    char_ranges: float = 9
+    #: Least limits, for languages whose texts are all alike.
+    least_word_distance: float = 0.2
+    least_char_distance: float = 0.1
+    #: Documents that a language needs for a reference.
+    min_docs: int = 20
+
+
+class Reference(NamedTuple):
+    """The usual shares of a language's common words and character classes, and how far texts may lie from them."""
+
+    common: np.ndarray
+    classes: np.ndarray
+    word_limit: float
+    char_limit: float
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -104,6 +121,16 @@ FIELDS = (
 )
 
 
+#: Cells of the histograms of common words and of character classes.
+WIDTHS = len(COMMON_WORDS) + 1, len(CLASSES)
+#: Distances are counted in steps of this part.
+STEPS = 2000
+
+
+def _steps(distances: np.ndarray) -> np.ndarray:
+    return np.rint(distances * STEPS).astype(np.int64)
+
+
 def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     """Jensen-Shannon distance (0 to 1) of each row of counts to one distribution."""
     share = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
@@ -114,29 +141,63 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((own + other) / 2, 0, 1))
 
 
-def references(measured: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each language's mean histograms, over all documents that passed the base rules.
+def _histograms(counts: pa.Array, width: int) -> np.ndarray:
+    return counts.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
 
-    The result has one entry for each distinct language.
-    """
-    width = len(CLASSES) + len(COMMON_WORDS) + 1
+def _sums(good: DataFrame, summed: Callable[..., np.ndarray]) -> dict[str, np.ndarray]:
+    """The sum of what ``summed(lang, common, classes)`` gives for each language's documents."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, *histograms in zip(*[part.to_pylist() for part in batch.columns]):
-                shares = [np.array(h) / max(sum(h), 1) for h in histograms]
-                totals[lang] = totals.get(lang, 0) + np.concatenate([*shares, [1.0]])
+            langs = batch.column(0).to_numpy(zero_copy_only=False)
+            sides = [_histograms(batch.column(i), width) for i, width in enumerate(WIDTHS, start=1)]
+            for lang in set(langs):
+                totals[lang] = totals.get(lang, 0) + summed(lang, *[side[langs == lang] for side in sides])
         for lang, total in totals.items():
-            arrays = [pa.array([lang] * len(total)), pa.array(range(len(total)), pa.int32()), pa.array(total)]
+            arrays = [pa.array([lang] * len(total)), pa.array(range(len(total)), pa.int32()), pa.array(total, pa.float64())]
             yield pa.RecordBatch.from_arrays(arrays, ["lang", "cell", "total"])
 
-    good = measured.where("not base_failed and lang is not null").select("lang", "classes", "common")
-    sums = good.mapInArrow(add_up, "lang string, cell int, total double").groupBy("lang", "cell").agg(F.sum("total"))
-    found: dict[str, np.ndarray] = {}
-    for lang, cell, total in sorted(sums.collect()):
-        found.setdefault(lang, np.zeros(width + 1))[cell] = total
-    return [(v[: len(CLASSES)] / v[-1], v[len(CLASSES) : width] / v[-1]) for v in found.values()]
+    parts = good.select("lang", "common", "classes").mapInArrow(add_up, "lang string, cell int, total double")
+    found: dict[str, list[float]] = {}
+    for lang, _, total in sorted(parts.groupBy("lang", "cell").agg(F.sum("total")).collect()):
+        found.setdefault(lang, []).append(total)
+    return {lang: np.array(total) for lang, total in found.items()}
+
+
+def references(good: DataFrame, limits: Limits) -> dict[str, Reference]:
+    """The reference of each language with enough documents, from all its rows in ``good``."""
+    centres: dict[str, list[np.ndarray]] = {}
+    quartiles: dict[str, np.ndarray] = {}
+
+    def near_sums(lang: str, *sides: np.ndarray) -> np.ndarray:
+        """The shares and number of documents within the median distance; at first, of all."""
+        found = []
+        for i, side in enumerate(sides):
+            if lang in centres:
+                side = side[_steps(distance(side, centres[lang][i])) <= quartiles[lang][i][1]]
+            found += [(side / np.maximum(side.sum(axis=1, keepdims=True), 1)).sum(axis=0), [len(side)]]
+        return np.concatenate(found)
+
+    def distances(lang: str, *sides: np.ndarray) -> np.ndarray:
+        steps = [_steps(distance(side, centre)) for side, centre in zip(sides, centres[lang])]
+        return np.concatenate([np.bincount(side, minlength=STEPS + 1) for side in steps])
+
+    for _ in range(2):
+        halves = {lang: np.split(total, [WIDTHS[0] + 1]) for lang, total in _sums(good, near_sums).items()}
+        centres = {lang: [half[:-1] / half[-1] for half in own] for lang, own in halves.items()}
+        spreads = {lang: total.reshape(2, -1).cumsum(axis=1) for lang, total in _sums(good, distances).items()}
+        quartiles = {
+            lang: np.array([np.searchsorted(side, side[-1] * np.array([0.25, 0.5, 0.75])) for side in own])
+            for lang, own in spreads.items()
+        }
+    found = {lang: own for lang, own in quartiles.items() if spreads[lang][0, -1] >= limits.min_docs}
+    ranges, least = (limits.word_ranges, limits.char_ranges), (limits.least_word_distance, limits.least_char_distance)
+    return {
+        lang: Reference(*centres[lang], *np.maximum((own[:, 2] + ranges * (own[:, 2] - own[:, 0])) / STEPS, least))
+        for lang, own in found.items()
+    }
 
 
 def check_quality(
@@ -157,20 +218,27 @@ def check_quality(
     repeats = F.col("n_repeat_words") * 100 > F.col("n_words") * limits.max_repeated_percent
     measured = measured.withColumn("base_failed", (F.col("n_words") < limits.min_words) | repeats)
     measured = stash(measured, "quality-counts")
-    known = references(measured)
+    n_chars = F.aggregate("classes", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    long_words, long_chars = F.col("n_words") >= limits.guard_words, n_chars >= limits.guard_chars
+    good = measured.where(~F.col("base_failed") & F.col("lang").isNotNull() & long_words & long_chars)
+    known = list(references(good, limits).values())
+    fields = "word_distance double, char_distance double, word_limit double, char_limit double"
 
-    @F.pandas_udf("word_distance double, char_distance double")
-    def nearest(classes, common):
+    @F.pandas_udf(fields)
+    def nearest(common, classes):
         import pandas as pd
 
-        sides = [np.array(side.tolist(), float).reshape(len(side), -1) for side in (common, classes)]
-        found = [np.min([distance(side, ref[1 - i]) for ref in known], axis=0) for i, side in enumerate(sides)]
-        return pd.DataFrame({"word_distance": found[0], "char_distance": found[1]})
+        sides = [np.array(side.tolist(), float).reshape(-1, width) for side, width in zip((common, classes), WIDTHS)]
+        # One row for each reference, then one for each document.
+        far = np.array([[distance(side, ref[i]) for i, side in enumerate(sides)] for ref in known])
+        chosen = far[:, 0].argmin(axis=0)  # common words tell the language
+        found = far[chosen, :, np.arange(len(common))]
+        bounds = np.array([ref[2:] for ref in known])[chosen]
+        return pd.DataFrame(np.hstack([found, bounds]), columns=["word_distance", "char_distance", "word_limit", "char_limit"])
 
-    far = nearest("classes", "common") if known else F.lit(None).cast("struct<word_distance:double,char_distance:double>")
+    far = nearest("common", "classes") if known else F.lit(None).cast(f"struct<{fields.replace(' double', ':double')}>")
     judged = measured.withColumn("far", far).select("*", "far.word_distance", "far.char_distance")
-    n_chars = F.aggregate("classes", F.lit(0).cast("bigint"), lambda total, n: total + n)
-    odd_words = (F.col("n_words") >= limits.guard_words) & (F.col("word_distance") > limits.word_distance)
-    odd_chars = (n_chars >= limits.guard_chars) & (F.col("char_distance") > limits.char_distance)
+    odd_words = long_words & (F.col("word_distance") > F.col("far.word_limit"))
+    odd_chars = long_chars & (F.col("char_distance") > F.col("far.char_limit"))
     kept = ~(F.col("base_failed") | F.coalesce(odd_words | odd_chars, F.lit(False)))
     return judged.withColumn("kept", kept).drop("far", "classes", "common", "lang")

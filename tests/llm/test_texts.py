@@ -103,6 +103,21 @@ def test_rules_drop_what_diverges(spark, odd_docs):
     assert not any(kept[i] for i in (1030, 7, 8, 9, 12))
 
 
+def _sentences(seed: int, n: int, common: str = "the of and to in is that it was for on are as with be by at this from a") -> str:
+    """Made-up words, with a common one after every five."""
+    words, common = prose(seed, n).split(), common.split()
+    return " ".join(" ".join([*words[i : i + 5], common[i // 5 % len(common)]]) for i in range(0, n, 5))
+
+
+def test_rules_drop_long_word_lists(spark, odd_docs):
+    # Made-up menus and keyword lists stand for pages without sentences.
+    texts = [_sentences(i, 300 + i) for i in range(60)]
+    texts += [" | ".join(prose(i, 130).split()) for i in range(100, 104)] + [prose(i, 150) for i in range(104, 108)]
+    docs = spark.createDataFrame([(i, text, "en", *[None] * 4) for i, text in enumerate(texts)], odd_docs.schema)
+    kept = {r.doc_id: r.kept for r in quality_rules.check_quality(docs).collect()}
+    assert [i for i in range(len(texts)) if kept[i]] == list(range(60))
+
+
 def test_quality_model_generalises(spark, odd_docs, no_docs):
     good = [(i, prose(i, 60), 1) for i in range(1000, 1300)]
     poor = [(i, " ".join(f"{word} !!" for word in prose(i, 40).split()), 0) for i in range(2000, 2200)]
