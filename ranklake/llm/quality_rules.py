@@ -5,11 +5,12 @@ Each language's reference comes from its documents that pass the base rules and
 long enough for a histogram to mean much.  It is the mean histogram of their nearer
 half, so that junk among them does not shift it.  The spread of their Jensen-Shannon
 distances to it gives the language's limits.  A document is dropped when either of its
-histograms lies beyond the limit of the nearest reference, unless it is too short.
+histograms lies beyond its language's limit, unless it is too short.
 
 Defined results: null and empty texts have no words and fail the base rules; a
-document in no known language is compared with all references like any other;
-without any reference only the base rules count.
+language with few such documents has no reference, as they may all be junk; its
+documents, and those without a language, are compared with the reference whose common
+words are nearest; without any reference only the base rules count.
 """
 
 from __future__ import annotations
@@ -221,22 +222,24 @@ def check_quality(
     n_chars = F.aggregate("classes", F.lit(0).cast("bigint"), lambda total, n: total + n)
     long_words, long_chars = F.col("n_words") >= limits.guard_words, n_chars >= limits.guard_chars
     good = measured.where(~F.col("base_failed") & F.col("lang").isNotNull() & long_words & long_chars)
-    known = list(references(good, limits).values())
+    known = references(good, limits)
+    place_of = {lang: place for place, lang in enumerate(known)}
     fields = "word_distance double, char_distance double, word_limit double, char_limit double"
 
     @F.pandas_udf(fields)
-    def nearest(common, classes):
+    def compare(lang, common, classes):
         import pandas as pd
 
         sides = [np.array(side.tolist(), float).reshape(-1, width) for side, width in zip((common, classes), WIDTHS)]
         # One row for each reference, then one for each document.
-        far = np.array([[distance(side, ref[i]) for i, side in enumerate(sides)] for ref in known])
-        chosen = far[:, 0].argmin(axis=0)  # common words tell the language
+        far = np.array([[distance(side, ref[i]) for i, side in enumerate(sides)] for ref in known.values()])
+        own = np.array([place_of.get(name, -1) for name in lang])
+        chosen = np.where(own < 0, far[:, 0].argmin(axis=0), own)
         found = far[chosen, :, np.arange(len(common))]
-        bounds = np.array([ref[2:] for ref in known])[chosen]
+        bounds = np.array([ref[2:] for ref in known.values()])[chosen]
         return pd.DataFrame(np.hstack([found, bounds]), columns=["word_distance", "char_distance", "word_limit", "char_limit"])
 
-    far = nearest("common", "classes") if known else F.lit(None).cast(f"struct<{fields.replace(' double', ':double')}>")
+    far = compare("lang", "common", "classes") if known else F.lit(None).cast(f"struct<{fields.replace(' double', ':double')}>")
     judged = measured.withColumn("far", far).select("*", "far.word_distance", "far.char_distance")
     odd_words = long_words & (F.col("word_distance") > F.col("far.word_limit"))
     odd_chars = long_chars & (F.col("char_distance") > F.col("far.char_limit"))

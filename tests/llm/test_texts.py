@@ -118,6 +118,17 @@ def test_rules_drop_long_word_lists(spark, odd_docs):
     assert [i for i in range(len(texts)) if kept[i]] == list(range(60))
 
 
+def test_rules_compare_with_the_own_language(spark, odd_docs):
+    french = "le la les de des du et est une un pour que qui sur dans par pas ne en au"
+    # Made-up word lists stand for junk; the only documents of "xx" are junk.
+    texts = [("en", _sentences(i, 300 + i)) for i in range(40)] + [("fr", _sentences(i, 300 + i, french)) for i in range(40, 80)]
+    texts += [("xx", " | ".join(prose(i, 130).split())) for i in (100, 101)] + [("en", " | ".join(prose(102, 130).split()))]
+    texts += [(None, _sentences(103, 300, french)), ("yy", _sentences(104, 300)), ("en", _sentences(105, 300, french))]
+    docs = spark.createDataFrame([(i, text, lang, *[None] * 4) for i, (lang, text) in enumerate(texts)], odd_docs.schema)
+    kept = {r.doc_id: r.kept for r in quality_rules.check_quality(docs).collect()}
+    assert [i for i in range(len(texts)) if not kept[i]] == [80, 81, 82, 85]
+
+
 def test_quality_model_generalises(spark, odd_docs, no_docs):
     good = [(i, prose(i, 60), 1) for i in range(1000, 1300)]
     poor = [(i, " ".join(f"{word} !!" for word in prose(i, 40).split()), 0) for i in range(2000, 2200)]
