@@ -9,7 +9,8 @@ page"; what remains are the slots that each page fills.
 
 Of the slots, those count that lie in the page's article, or anywhere if no element
 is marked as one, and not in menus, page headers, footers, sidebars, notices,
-adverts, forms or reader comments.
+adverts, forms or reader comments.  Names such as "has-sidebar" on an element around
+the longest article say nothing about that article.
 
 Defined results: a null or empty page has the empty text; hosts with few pages have
 no template; copies of a page count once for the template; a null URL is a host.
@@ -21,6 +22,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -56,21 +58,48 @@ ASIDE_NAMES = set(
     "subscribe".split()
 )
 MAIN = {"article", "main"}
+#: Elements whose names describe the page, not a part beside its main text.
+WHOLE = MAIN | {"html", "body"}
 
 
-def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """Each element and text block: its place, its text (empty for elements), and whether it lies in an
-    article and beside the main text."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+class Named:
+    """An element whose names mark it as beside the main text, and the nearest such element around it."""
+
+    def __init__(self, around: Named | None):
+        self.around = around
+
+
+class Article:
+    """An outermost article, or a main element for what lies in no article."""
+
+    def __init__(self, name: str, around: Named | None):
+        self.name, self.around = name, around
+
+
+class Block(NamedTuple):
+    """An element or a text at its place."""
+
+    place: str
+    #: Empty for elements.
+    text: str
+    article: Article | None
+    #: Whether a tag such as nav marks it as beside the main text.
+    aside: bool
+    named: Named | None
+
+
+def blocks(page: str) -> Iterator[Block]:
+    """Each element and text block of a page."""
+    stack: list[tuple[str, str, Article | None, bool, Named | None]] = [("", "", None, False, None)]
     parts: list[str] = []
     at = 0
 
-    def text_block() -> Iterator[tuple[str, str, bool, bool]]:
+    def text_block() -> Iterator[Block]:
         words = " ".join("".join(parts).split())
         parts.clear()
         if words:
-            _, place, main, aside = next(e for e in reversed(stack) if e[0] not in INLINE)
-            yield place, words, main, aside
+            _, place, *within = next(e for e in reversed(stack) if e[0] not in INLINE)
+            yield Block(place, words, *within)
 
     for mark in MARKUP.finditer(page):
         if mark.start() > at:
@@ -95,14 +124,17 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
         if name not in INLINE:
             while stack[-1][0] in INLINE or stack[-1][0] == "p" or stack[-1][0] in CLOSES.get(name, ()):
                 stack.pop()
-        _, place, main, aside = stack[-1]
+        _, place, article, aside, named = stack[-1]
         names = {w for found in NAMES.findall(mark[4]) for w in re.split(r"[^a-z0-9]+", "".join(found).lower())}
-        main = main or name in MAIN
-        aside = aside or name in ASIDE or bool(names & ASIDE_NAMES) or name == "header" and not main
+        if name in MAIN and (article is None or article.name == "main" and name == "article"):
+            article = Article(name, named)
+        aside = aside or name in ASIDE or name == "header" and article is None
+        if names & ASIDE_NAMES and name not in WHOLE:
+            named = Named(named)
         if name not in INLINE:
             place = f"{place}/{name}" if len(stack) < 100 else place
-            yield place, "", main, aside
-        stack.append((name, place, main, aside))
+            yield Block(place, "", article, aside, named)
+        stack.append((name, place, article, aside, named))
     parts.append(html.unescape(page[at:]))
     yield from text_block()
 
@@ -112,19 +144,32 @@ def token(place: str, text: str) -> int:
     return xxhash.xxh3_64_intdigest(f"{place}\n{text}".encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
+def main_blocks(page: str) -> list[Block]:
+    """The texts of the page's article, or of the whole page, without those beside the main text."""
+    texts = [block for block in blocks(page) if block.text and not block.aside]
+    lengths: Counter[Article] = Counter()
+    for block in texts:
+        if block.article and block.named is block.article.around:
+            lengths[block.article] += len(block.text)
+    around: set[Named | None] = {None}
+    named = max(lengths, key=lengths.__getitem__).around if lengths else None
+    while named:
+        around.add(named)
+        named = named.around
+    texts = [block for block in texts if block.named in around]
+    return [block for block in texts if block.article] or texts
+
+
 def main_text(page: str, template: set[int]) -> str:
     """The page's main text, without texts of the template."""
-    texts = [block for block in blocks(page) if block[1]]
-    marked = any(main for _, _, main, aside in texts if not aside)
-    chosen = [text for place, text, main, aside in texts if not aside and main >= marked and token(place, text) not in template]
-    return "\n\n".join(chosen)
+    return "\n\n".join(block.text for block in main_blocks(page) if token(block.place, block.text) not in template)
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each token of a page: whether it is an element, and a hash of the page and the token's count."""
     for batch in batches:
         for host, page in zip(batch.column(0).to_pylist(), texts_of(batch.column(1))):
-            counts = Counter((place, text) for place, text, _, _ in blocks(page.decode()))
+            counts = Counter((block.place, block.text) for block in blocks(page.decode()))
             own = xxhash.xxh3_64_digest(page)
             seen = [xxhash.xxh3_64_intdigest(own + str(count).encode()) - (1 << 63) for count in counts.values()]
             arrays = [

@@ -32,6 +32,20 @@ def test_page_alone_keeps_its_texts():
     assert "Share this page" in html_text.main_text(_page(1), set())
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<html class="no-cookies cookie"><body class="has-sidebar"><p>Long story</p><div class="sidebar">More</div>',
+        '<main class="content-sidebar-wrap"><p>Long story</p><div class="related">More</div></main>',
+        '<article class="post comments-open"><p>Long story</p><section id="comments"><article>Nice one</article></section></article>',
+        '<div class="with-sidebar"><article><p>Long story</p></article><div class="sidebar">More</div></div>',
+        '<main><div class="has-sidebar"><article>Long story</article></div><div class="related"><article>More</article></div></main>',
+    ],
+)
+def test_names_around_the_article_do_not_hide_it(page):
+    assert html_text.main_text(page, set()) == "Long story"
+
+
 @pytest.fixture
 def archives(spark, tmp_path):
     return warc.Archives(spark, str(tmp_path / "archives"))
