@@ -3,9 +3,9 @@
 Pages of one host are made from a template.  Its tokens, elements at their place and
 texts at theirs, show in how they occur: tokens with the same count on every page
 form an equivalence class.  A class is valid when enough of the host's different
-pages have it and it holds elements as well as texts; classes nest by the places of
-their elements.  Texts of a valid class belong to the template, such as "Share this
-page"; what remains are the slots that each page fills.
+articles have it and it holds elements as well as texts.  Texts of all valid classes
+belong to the template, such as "Share this page", wherever their place recurs; what
+remains are the slots that each page fills.
 
 Of the slots, those count that lie in the page's article, or anywhere if no element
 is marked as one, and not in menus, page headers, footers, sidebars, notices,
@@ -13,7 +13,8 @@ adverts, forms or reader comments.  Names such as "has-sidebar" on an element ar
 the longest article say nothing about that article.
 
 Defined results: a null or empty page has the empty text; hosts with few pages have
-no template; copies of a page count once for the template; a null URL is a host.
+no template; pages with equal article text count once for the template, so an article
+under many URLs stays; a null URL is a host.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -144,9 +145,9 @@ def token(place: str, text: str) -> int:
     return xxhash.xxh3_64_intdigest(f"{place}\n{text}".encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def main_blocks(page: str) -> list[Block]:
-    """The texts of the page's article, or of the whole page, without those beside the main text."""
-    texts = [block for block in blocks(page) if block.text and not block.aside]
+def main_blocks(found: Iterable[Block]) -> list[Block]:
+    """The texts of a page's article, or of the whole page, without those beside the main text."""
+    texts = [block for block in found if block.text and not block.aside]
     lengths: Counter[Article] = Counter()
     for block in texts:
         if block.article and block.named is block.article.around:
@@ -162,32 +163,36 @@ def main_blocks(page: str) -> list[Block]:
 
 def main_text(page: str, template: set[int]) -> str:
     """The page's main text, without texts of the template."""
-    return "\n\n".join(block.text for block in main_blocks(page) if token(block.place, block.text) not in template)
+    return "\n\n".join(block.text for block in main_blocks(blocks(page)) if token(block.place, block.text) not in template)
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each token of a page: whether it is an element, and a hash of the page and the token's count."""
+    """For each token of a page: whether it is an element, the page's article, and a hash of that and the token's count."""
     for batch in batches:
         for host, page in zip(batch.column(0).to_pylist(), texts_of(batch.column(1))):
-            counts = Counter((block.place, block.text) for block in blocks(page.decode()))
-            own = xxhash.xxh3_64_digest(page)
+            found = list(blocks(page.decode()))
+            counts = Counter((block.place, block.text) for block in found)
+            article = "\n\n".join(block.text for block in main_blocks(found)).encode("utf-8", "surrogatepass")
+            own = xxhash.xxh3_64_digest(article)
             seen = [xxhash.xxh3_64_intdigest(own + str(count).encode()) - (1 << 63) for count in counts.values()]
             arrays = [
                 pa.array([host] * len(counts), pa.string()),
                 pa.array([token(*key) for key in counts], pa.int64()),
                 pa.array([not text for _, text in counts], pa.bool_()),
+                pa.array([int.from_bytes(own, "big", signed=True)] * len(counts), pa.int64()),
                 pa.array(seen, pa.int64()),
             ]
-            yield pa.RecordBatch.from_arrays(arrays, ["host", "token", "element", "seen"])
+            yield pa.RecordBatch.from_arrays(arrays, ["host", "token", "element", "article", "seen"])
 
 
 def templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.5) -> DataFrame:
     """``host`` and ``template``, the tokens of its template's texts, from rows of ``host`` and ``html``."""
-    seen = pages.select("host", "html").mapInArrow(_occurrences, "host string, token bigint, element boolean, seen bigint")
-    # The set of (page, count) pairs is a token's occurrence vector; its exclusive-or stands for it.
-    vectors = seen.groupBy("host", "token", "element").agg(
-        F.expr("bit_xor(DISTINCT seen)").alias("vector"), F.count_distinct("seen").alias("pages")
-    )
+    fields = "host string, token bigint, element boolean, article bigint, seen bigint"
+    seen = pages.select("host", "html").mapInArrow(_occurrences, fields)
+    # One count stands for all pages with the same article.
+    once = seen.groupBy("host", "token", "element", "article").agg(F.min("seen").alias("seen"))
+    # The set of (article, count) pairs is a token's occurrence vector; its exclusive-or stands for it.
+    vectors = once.groupBy("host", "token", "element").agg(F.bit_xor("seen").alias("vector"), F.count("*").alias("pages"))
     vectors = stash(vectors.where(F.col("pages") >= min_pages), "html-vectors")
     hosts = vectors.groupBy("host").agg(F.max("pages").alias("of_pages"))
     classes = vectors.groupBy("host", "vector").agg(

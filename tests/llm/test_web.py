@@ -28,6 +28,20 @@ def test_main_text_without_template(spark):
     assert (found[20], found[21], found[None], found[22]) == ("", "", "a\n\nb < c", "deep")
 
 
+def test_article_on_many_pages_of_a_host_stays(spark):
+    def page(i: int, article: int) -> str:
+        return f"""<html><body><div class="ad">{prose(i, 4)}</div><article><h1>Title {article}</h1><p>{prose(article, 9)}</p>
+<p>Share this page</p></article></body></html>"""
+
+    # On one host all pages have the same article; on the other, half of them.
+    rows = [(i, f"https://a.example.org/{i}", page(i, 500), "x", None) for i in range(8)]
+    rows += [(i, f"https://b.example.org/{i}", page(i, max(i, 107)), "x", None) for i in range(100, 116)]
+    found = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(rows, PAGE)).collect()}
+    assert {found[i] for i in range(8)} == {f"Title 500\n\n{prose(500, 9)}\n\nShare this page"}
+    for i in range(100, 116):
+        assert found[i] == f"Title {max(i, 107)}\n\n{prose(max(i, 107), 9)}"
+
+
 def test_page_alone_keeps_its_texts():
     assert "Share this page" in html_text.main_text(_page(1), set())
 
