@@ -37,6 +37,7 @@ from ranklake.session import stash
 #: Markup: comments, elements whose content is not text of the page, declarations, and tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"""|<svg\b(?:[^'">]|"[^"]*"|'[^']*')*+>(?<=/>)"""  # closes itself
     r"|<(script|style|noscript|template|title|textarea|iframe|svg|select|object)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]|"[^"]*"|'[^']*')*+)>""",

@@ -60,6 +60,11 @@ def test_names_around_the_article_do_not_hide_it(page):
     assert html_text.main_text(page, set()) == "Long story"
 
 
+def test_text_after_a_self_closed_svg_stays():
+    page = '<p>One <svg class="a>b" /> two</p><svg width="1"><text>no</text></svg><p>three</p><svg/><p>four'
+    assert html_text.main_text(page, set()) == "One two\n\nthree\n\nfour"
+
+
 @pytest.fixture
 def archives(spark, tmp_path):
     return warc.Archives(spark, str(tmp_path / "archives"))
