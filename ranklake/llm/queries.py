@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklake.llm import exact_dedup, html_text, line_dedup, mixing, quality_model, quality_rules, simhash, url_filter
+from ranklake.llm import (
+    exact_dedup,
+    filter_audit,
+    html_text,
+    line_dedup,
+    mixing,
+    quality_model,
+    quality_rules,
+    simhash,
+    url_filter,
+)
 from ranklake.llm.byte_bpe import ByteBPE
 from ranklake.llm.warc import Archives
 from ranklake.session import scratch_root
@@ -117,3 +127,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes from each source, at each step of every order of the filters."""
+    cells = filter_audit.mask_cells(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return filter_audit.audit(cells)
