@@ -105,6 +105,35 @@ def snapshot_state(snapshot: DataFrame) -> DataFrame:
     return parsed.select("index_name", "doc_id", F.lit(None).cast("string").alias("day"), *values, "doc")
 
 
+def comparable(document: str) -> dict[str, Column]:
+    """The value columns of a struct column, as ``stored_content`` gives those of stored documents."""
+    values = {name: F.col(f"{document}.{name}") for name in VALUE_COLUMNS}
+    for name, value in values.items():
+        if name.startswith("genres"):
+            values[name] = F.to_json(value)
+        elif not name.startswith("english_title"):
+            values[name] = value.cast("double")
+    return values
+
+
+def stored_content(snapshot: DataFrame) -> DataFrame:
+    """``index_name``, ``doc_id`` and ``held``, the values of each stored document for comparison.
+
+    Numbers are compared by value, and genres as JSON; a value that is absent, null
+    or of another type is null, and so equals none.
+    """
+    once = snapshot.dropDuplicates(["index_name", "doc_id"])
+    parsed = once.select("index_name", "doc_id", F.try_parse_json("doc").alias("_d"))
+    values = []
+    for name in VALUE_COLUMNS:
+        if name.startswith("genres"):
+            value = F.to_json(F.try_variant_get("_d", f"$.{name}", "variant"))
+        else:
+            value = _typed("_d", name, *((_TEXT, "string") if name.startswith("english_title") else (_NUMBER, "double")))
+        values.append(value.alias(name))
+    return parsed.select("index_name", "doc_id", F.struct(*values).alias("held"))
+
+
 def version() -> Column:
     """Orders the documents of one key: newer day first; snapshot documents (no day) lose to any load."""
     return F.struct(
@@ -125,14 +154,17 @@ def upsert(state: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def without_days(state: DataFrame, days: list[str], snapshot: DataFrame, combined: DataFrame) -> DataFrame:
+def without_days(
+    state: DataFrame, days: list[str], snapshot: DataFrame, combined: DataFrame, replies: DataFrame | None = None
+) -> DataFrame:
     """``state`` as if ``days`` had never been loaded.
 
     Keys whose document comes from one of the days are decided again, from the
-    snapshot and the combined rows of the other days.
+    snapshot and from ``combined``, the rows of the other loaded days, without
+    those that the ``replies`` of their time refused.
     """
     keys = state.where(F.col("day").isin(days)).select("index_name", "doc_id")
-    others = outcomes(bulk_actions(combined.where(~F.col("day").isin(days)))).where(F.col("ok"))
+    others = outcomes(bulk_actions(combined), replies).where(F.col("ok"))
     again = upsert(
         snapshot.join(keys, ["index_name", "doc_id"], "left_semi"),
         others.join(keys, ["index_name", "doc_id"], "left_semi"),
@@ -140,6 +172,12 @@ def without_days(state: DataFrame, days: list[str], snapshot: DataFrame, combine
     return state.where(F.col("day").isNull() | ~F.col("day").isin(days)).select(*again.columns).unionByName(again)
 
 
+def unsent(held: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Documents of the state ``wanted`` that an index with the state ``held`` lacks."""
+    document = ["index_name", "doc_id", "day", "doc"]
+    return wanted.select(*document).subtract(held.select(*document))
+
+
 def load(state: DataFrame, combined: DataFrame, replies: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Loads combined rows into an index state; returns ``(new_state, outcomes)``."""
     results = outcomes(bulk_actions(combined), replies)

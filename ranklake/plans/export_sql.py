@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the jobs over the index export, used to test them."""
 
 from ranklake.plans.feeds_sql import COMBINED_CTE
+from ranklake.plans.usage_sql import INDEX_STATE_CTE
 
 EXPORTED_CTE = COMBINED_CTE + """
 , refusals AS (
@@ -62,3 +63,34 @@ SELECT day, lists, coalesce(failed_MAL, 0) AS failed_MAL, coalesce(failed_ANI, 0
        coalesce(accepted, 0) AS accepted, coalesce(refused, 0) AS refused
 FROM landed LEFT JOIN failures USING (day) LEFT JOIN usable USING (day) LEFT JOIN sent USING (day)
 """
+
+INDEX_SYNC = INDEX_STATE_CTE + """
+, newest AS (
+    SELECT CASE WHEN list = 'top' THEN 'anime_stats' ELSE 'anime_stats-' || list END AS index_name, max(day) AS day
+    FROM combined GROUP BY list
+),
+wanted AS (
+    SELECT DISTINCT ON (index_name, doc_id) docs.* EXCLUDE (loaded) FROM docs JOIN newest USING (index_name, day)
+    ORDER BY index_name, doc_id, ranking_MAL, ranking_ANI
+),
+stored AS (
+    SELECT snap_state.* EXCLUDE (day, ranking_MAL, ranking_ANI),
+           CASE WHEN json_type(doc, '$.ranking_MAL') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN (doc ->> '$.ranking_MAL')::DOUBLE END AS ranking_MAL,
+           CASE WHEN json_type(doc, '$.ranking_ANI') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN (doc ->> '$.ranking_ANI')::DOUBLE END AS ranking_ANI
+    FROM snap_state JOIN snap USING (index_name, doc_id)
+    WHERE index_name IN (SELECT index_name FROM newest)
+),
+writes AS (
+    SELECT coalesce(w.index_name, h.index_name) AS index_name, coalesce(w.doc_id, h.doc_id) AS doc_id,
+           CASE WHEN h.doc_id IS NULL THEN 'create' WHEN w.doc_id IS NULL THEN 'delete'
+                WHEN (w.english_title_MAL, w.averageScore_MAL, w.ranking_MAL, w.genres_MAL,
+                      w.english_title_ANI, w.averageScore_ANI, w.ranking_ANI, w.genres_ANI)
+                     IS DISTINCT FROM
+                     (h.english_title_MAL, h.averageScore_MAL, h.ranking_MAL, h.genres_MAL,
+                      h.english_title_ANI, h.averageScore_ANI, h.ranking_ANI, h.genres_ANI) THEN 'update' END AS action,
+           w.* EXCLUDE (index_name, doc_id, day)
+    FROM wanted w FULL JOIN stored h ON w.index_name = h.index_name AND w.doc_id = h.doc_id
+)
+SELECT index_name, doc_id, action, day, writes.* EXCLUDE (index_name, doc_id, action)
+FROM writes JOIN newest USING (index_name) WHERE action IS NOT NULL
+"""

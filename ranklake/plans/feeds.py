@@ -30,14 +30,29 @@ def feeds(
     return f.materialize() if stored else f
 
 
-def ingest_rest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The capped (300), ranked, normalised REST feed of every list and day."""
-    return feeds(spark, data_dir, "MAL").rows(with_source=False).select(*FEED_COLUMNS)
+def _ingest(spark: SparkSession, data_dir: str, source: str, root: str | None) -> DataFrame:
+    rows = feeds(spark, data_dir, source).rows()
+    if root is not None:
+        rows = stash(rows, "feed-rows")
+        landed = source_pages(read_feed_pages(spark, data_dir), source).select(*RUN_KEYS).distinct()
+        lake.write_raw_feeds(rows, root, landed)
+    return rows.select(*FEED_COLUMNS)
+
+
+def ingest_rest_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The capped (300), ranked, normalised REST feed of every list and day.
+
+    With a lake ``root`` each landed list-day's raw snapshot is also replaced there.
+    """
+    return _ingest(spark, data_dir, "MAL", root)
 
 
-def ingest_graphql_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The capped (300), ranked, normalised GraphQL feed of every list and day."""
-    return feeds(spark, data_dir, "ANI").rows(with_source=False).select(*FEED_COLUMNS)
+def ingest_graphql_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The capped (300), ranked, normalised GraphQL feed of every list and day.
+
+    With a lake ``root`` each landed list-day's raw snapshot is also replaced there.
+    """
+    return _ingest(spark, data_dir, "ANI", root)
 
 
 def feed_rows(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
@@ -94,22 +109,29 @@ def feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def invalid_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept feed items that lack a required field and so fail their list-day."""
-    return feeds(spark, data_dir).invalid_items().drop("run_id", "item")
+def _quarantined(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
+    invalid = feeds(spark, data_dir).invalid_items()
+    if root is not None:
+        invalid = stash(invalid, "invalid-items")
+        lake.write_invalid_items(invalid, root, read_feed_pages(spark, data_dir).select(*RUN_KEYS).distinct())
+    return invalid
+
+
+def invalid_items(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Kept feed items that lack a required field and so fail their list-day.
+
+    With a lake ``root`` they are also written there with their raw JSON, in place of
+    each landed list-day's earlier quarantine.
+    """
+    return _quarantined(spark, data_dir, root).drop("run_id", "item")
 
 
 def feed_items_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Kept feed items that fail validation, each with its raw JSON and run, for inspection and replay.
 
-    With a lake ``root`` they are also written there, in place of each landed
-    list-day's earlier quarantine.
+    With a lake ``root`` they are also written there, like those of ``invalid_items``.
     """
-    invalid = feeds(spark, data_dir).invalid_items()
-    if root is not None:
-        invalid = stash(invalid, "invalid-items")
-        lake.write_invalid_items(invalid, root, read_feed_pages(spark, data_dir).select(*RUN_KEYS).distinct())
-    return invalid.select(*RUN_KEYS, "ranking", "run_id", "field", "item")
+    return _quarantined(spark, data_dir, root).select(*RUN_KEYS, "ranking", "run_id", "field", "item")
 
 
 def eligible_rows(spark: SparkSession, data_dir: str, last_day: str | None = None) -> DataFrame:
@@ -126,10 +148,24 @@ def eligible_rows(spark: SparkSession, data_dir: str, last_day: str | None = Non
 
 
 def combine_ratings(
-    spark: SparkSession, data_dir: str, run_ts: str | None = None, last_day: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_ts: str | None = None,
+    last_day: str | None = None,
+    root: str | None = None,
 ) -> DataFrame:
-    """The side-by-side usage table of every list and day (up to ``last_day``) with both feeds usable."""
-    return combine_feeds(eligible_rows(spark, data_dir, last_day), resolve_run_ts(spark, run_ts))
+    """The side-by-side usage table of every list and day (up to ``last_day``) with both feeds usable.
+
+    With a lake ``root`` each landed list-day's usage snapshot and row count are also replaced there.
+    """
+    combined = combine_feeds(eligible_rows(spark, data_dir, last_day), resolve_run_ts(spark, run_ts))
+    if root is not None:
+        combined = stash(combined, "combined-rows")
+        landed = read_feed_pages(spark, data_dir).select(*lake.USAGE_PARTS).distinct()
+        landed = landed if last_day is None else landed.where(F.col("day") <= last_day)
+        lake.write_usage(combined, root, landed)
+        lake.write_usage_counts(combined, root, landed)
+    return combined
 
 
 def without_copies(pages: DataFrame) -> DataFrame:

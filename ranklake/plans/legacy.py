@@ -14,13 +14,28 @@ from ranklake.sources import lake
 from ranklake.sources.tables import read_raw_files
 
 
-def raw_to_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed formatted rows of every legacy raw file, one per record."""
-    return rz.formatted_rows(rz.parse_files(read_raw_files(spark, data_dir))).select(*rz.RAW_COLUMNS)
+def raw_to_formatted(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Typed formatted rows of every legacy raw file, one per record.
+
+    With a lake ``root`` each file's formatted snapshot is also replaced there, and files
+    that can't be parsed are put in quarantine.
+    """
+    parsed = rz.parse_files(read_raw_files(spark, data_dir))
+    rows = rz.formatted_rows(parsed)
+    if root is not None:
+        covered = parsed.select(*lake.FEED_PARTS)
+        lake.write_partitions(rows, lake.zone_path(root, "formatted", "feeds"), lake.FEED_PARTS, covered=covered)
+        lake.write_quarantined_files(rz.quarantine(parsed), root, covered)
+    return rows.select(*rz.RAW_COLUMNS)
 
 
-def legacy_history_combine(spark: SparkSession, data_dir: str, run_ts: str | None = None) -> DataFrame:
-    """The combined table of the legacy list-days that have a parsed file of both feeds."""
+def legacy_history_combine(
+    spark: SparkSession, data_dir: str, run_ts: str | None = None, root: str | None = None
+) -> DataFrame:
+    """The combined table of the legacy list-days that have a parsed file of both feeds.
+
+    With a lake ``root`` the usage snapshot of every legacy list-day is also replaced there.
+    """
     parsed = rz.parse_files(read_raw_files(spark, data_dir))
     ok = parsed.where(F.col("ok"))
     both = (
@@ -33,9 +48,12 @@ def legacy_history_combine(spark: SparkSession, data_dir: str, run_ts: str | Non
         .select("list", "day")
     )
     rows = rz.formatted_rows(ok.join(both, ["list", "day"], "left_semi"))
-    return combine(
+    combined = combine(
         rows.where(F.col("source") == "MAL"), rows.where(F.col("source") == "ANI"), resolve_run_ts(spark, run_ts)
     )
+    if root is not None:
+        lake.write_usage(combined, root, parsed.select(*lake.USAGE_PARTS))
+    return combined
 
 
 def full_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +80,5 @@ def full_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_raw_zone(spark: SparkSession, data_dir: str, root: str, run_ts: str | None = None) -> None:
     """Writes the legacy raw zone into the lake: formatted Parquet per source, list and day,
     the quarantine of unparseable files, and the usage snapshot of every legacy list-day."""
-    parsed = rz.parse_files(read_raw_files(spark, data_dir))
-    lake.write_partitions(rz.formatted_rows(parsed), lake.zone_path(root, "formatted", "feeds"), lake.FEED_PARTS)
-    lake.write_quarantined_files(rz.quarantine(parsed), root)
-    lake.write_usage(legacy_history_combine(spark, data_dir, run_ts), root)
+    raw_to_formatted(spark, data_dir, root)
+    legacy_history_combine(spark, data_dir, run_ts, root)

@@ -151,6 +151,13 @@ def write_rejects(outcomes: DataFrame, root: str, covered: DataFrame | None = No
     write_partitions(rejects, zone_path(root, "index", "rejects"), ["day"], "json", covered)
 
 
+def read_refusals(spark: SparkSession, root: str) -> DataFrame:
+    """The rejected documents that have a key, as replies of the search index."""
+    rejects = spark.read.schema("index_name string, doc_id string, day string, status int, error string")
+    refused = rejects.json(zone_path(root, "index", "rejects")).where(F.col("doc_id").isNotNull())
+    return refused.withColumn("accepted", F.lit(False))
+
+
 def write_load_counts(outcomes: DataFrame, root: str, covered: DataFrame | None = None) -> None:
     """Documents accepted and rejected by each day's load."""
     counts = outcomes.groupBy("day").agg(
@@ -159,6 +166,16 @@ def write_load_counts(outcomes: DataFrame, root: str, covered: DataFrame | None
     write_partitions(counts, zone_path(root, "runs", "load_counts"), ["day"], covered=covered)
 
 
+def write_sync(outcomes: DataFrame, root: str) -> None:
+    """The refused writes of the latest alignment of the search index, and counts by action."""
+    refused = outcomes.where(~F.col("ok")).select("index_name", "doc_id", "day", "action", "doc", "status", "error")
+    refused.write.mode("overwrite").option("ignoreNullFields", "false").json(zone_path(root, "index", "sync_rejects"))
+    counts = outcomes.groupBy("action").agg(
+        F.count_if("ok").alias("accepted"), F.count_if(~F.col("ok")).alias("rejected")
+    )
+    counts.write.mode("overwrite").parquet(zone_path(root, "runs", "sync_counts"))
+
+
 def completed_days(spark: SparkSession, root: str) -> set[str]:
     """Days whose daily flow finished."""
     names = fs.list_names(spark, zone_path(root, "runs", "completed"))
@@ -182,6 +199,6 @@ def write_usage_counts(usage: DataFrame, root: str, covered: DataFrame | None =
     write_partitions(counts, zone_path(root, "usage", "combined_counts"), ["day"], covered=covered)
 
 
-def write_quarantined_files(quarantined: DataFrame, root: str) -> None:
+def write_quarantined_files(quarantined: DataFrame, root: str, covered: DataFrame | None = None) -> None:
     """Raw files that could not be parsed, with their path and reason."""
-    write_partitions(quarantined, zone_path(root, "quarantine", "raw_files"), ["day"], fmt="json")
+    write_partitions(quarantined, zone_path(root, "quarantine", "raw_files"), ["day"], "json", covered)
