@@ -1,16 +1,18 @@
 """Quality rules: a few counts, then how far a text's make-up diverges from its language.
 
 Two histograms describe a text: its classes of characters and its common words.
-Each language's reference comes from its documents that pass the base rules and are
-long enough for a histogram to mean much.  It is the mean histogram of their nearer
-half, so that junk among them does not shift it.  The spread of their Jensen-Shannon
-distances to it gives the language's limits.  A document is dropped when either of its
-histograms lies beyond its language's limit, unless it is too short.
-
-Defined results: null and empty texts have no words and fail the base rules; a
-language with few such documents has no reference, as they may all be junk; its
-documents, and those without a language, are compared with the reference whose common
-words are nearest; without any reference only the base rules count.
+Known languages have fixed references of both, with limits for the Jensen-Shannon distance
+to them.  A table's own documents refine these: those that pass the base rules and are long
+enough for a histogram to mean much.  Their part is the mean histogram of their nearer half,
+so that junk among them does not shift it, and limits from the spread of their distances.
+It weighs more the more documents there are, so no verdict turns on a certain number of them.
+A document is dropped when either of its histograms lies beyond its language's limit,
+unless it is too short.
+
+Defined results: null and empty texts have no words and fail the base rules.  A language
+without a fixed reference starts without limits, so in a small table only the base rules
+count for it.  Documents without a language are compared with the known language whose
+common words are nearest.
 """
 
 from __future__ import annotations
@@ -38,6 +40,21 @@ aus das dem den der des die ein eine für im ist mit nicht sich und von zu
 con del el los no por se una y las lo su
 """.split()
 
+#: Usual percentages of common words in each language.
+USUAL_WORDS = {
+    "en": "the 6 of 3 and 2.7 to 2.5 in 2 a 2.2 is 1.1 that 1.1 it 0.9 for 0.9 was 0.9 as 0.7 with 0.7 on 0.7 be 0.6 "
+    "at 0.5 by 0.5 this 0.5 are 0.5 from 0.4 an 0.3",
+    "fr": "de 5 la 3 le 2.5 les 2 et 2 des 1.6 en 1.3 un 1.2 du 1.2 une 1 est 1 que 1 dans 0.9 pour 0.8 qui 0.8 "
+    "par 0.6 au 0.6 sur 0.6 pas 0.5 ne 0.5 a 0.5 avec 0.5 elle 0.3",
+    "de": "der 3.8 die 3.7 und 2.9 in 1.9 den 1.3 von 1.1 zu 1 das 1 mit 0.9 sich 0.8 des 0.8 nicht 0.7 ist 0.7 "
+    "für 0.7 im 0.7 dem 0.7 ein 0.6 eine 0.6 aus 0.4 an 0.4",
+    "es": "de 6 la 3.7 que 3 el 2.8 en 2.6 y 2.6 a 2 los 1.6 se 1.2 del 1.2 las 1.1 un 1.1 por 0.9 con 0.9 no 0.8 "
+    "una 0.8 su 0.7 lo 0.5 es 0.5",
+}
+#: Usual percentages of letters beyond ASCII, and of the other classes of characters in any known language.
+USUAL_BEYOND = {"en": 0, "fr": 4, "de": 2, "es": 3}
+USUAL_CLASSES = {"lower": 78, "upper": 2.5, "digit": 0.5, "blank": 16.5, "stop": 2.5}
+
 #: Classes of bytes: the first byte of a character beyond ASCII stands for the character, later bytes for none.
 CLASSES = {
     "lower": b"abcdefghijklmnopqrstuvwxyz",
@@ -70,8 +87,10 @@ class Limits(NamedTuple):
     #: Least limits, for languages whose texts are all alike.
     least_word_distance: float = 0.2
     least_char_distance: float = 0.1
-    #: Documents that a language needs for a reference.
-    min_docs: int = 20
+    #: Limits of the fixed references, and how many documents each of these weighs as much as.
+    usual_word_distance: float = 0.3
+    usual_char_distance: float = 0.2
+    usual_docs: int = 200
 
 
 class Reference(NamedTuple):
@@ -83,6 +102,19 @@ class Reference(NamedTuple):
     char_limit: float
 
 
+def usual(lang: str, limits: Limits) -> Reference:
+    """The fixed reference of a known language; of any other, one without limits."""
+    parts = USUAL_WORDS.get(lang, "").split()
+    shares = dict(zip(parts[::2], map(float, parts[1::2])))
+    common = np.array([*[shares.get(word, 0) for word in COMMON_WORDS], 0]) / 100
+    common[-1] = 1 - common.sum()
+    classes = USUAL_CLASSES | {"beyond": USUAL_BEYOND.get(lang, 0)}
+    counts = np.array([classes.get(name, 0) for name in CLASSES], float)
+    known = lang in USUAL_WORDS
+    bounds = (limits.usual_word_distance, limits.usual_char_distance) if known else (1.0, 1.0)
+    return Reference(common, counts / counts.sum(), *bounds)
+
+
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     """Words that lie in a window of words found twice or more in the text."""
     n = len(words) - window + 1
@@ -168,7 +200,7 @@ def _sums(good: DataFrame, summed: Callable[..., np.ndarray]) -> dict[str, np.nd
 
 
 def references(good: DataFrame, limits: Limits) -> dict[str, Reference]:
-    """The reference of each language with enough documents, from all its rows in ``good``."""
+    """The reference of every known language and of those in ``good``, refined by all rows of these."""
     centres: dict[str, list[np.ndarray]] = {}
     quartiles: dict[str, np.ndarray] = {}
 
@@ -193,12 +225,14 @@ def references(good: DataFrame, limits: Limits) -> dict[str, Reference]:
             lang: np.array([np.searchsorted(side, side[-1] * np.array([0.25, 0.5, 0.75])) for side in own])
             for lang, own in spreads.items()
         }
-    found = {lang: own for lang, own in quartiles.items() if spreads[lang][0, -1] >= limits.min_docs}
     ranges, least = (limits.word_ranges, limits.char_ranges), (limits.least_word_distance, limits.least_char_distance)
-    return {
-        lang: Reference(*centres[lang], *np.maximum((own[:, 2] + ranges * (own[:, 2] - own[:, 0])) / STEPS, least))
-        for lang, own in found.items()
-    }
+    found = {lang: usual(lang, limits) for lang in [*USUAL_WORDS, *(quartiles.keys() - USUAL_WORDS.keys())]}
+    for lang, own in quartiles.items():
+        weight = spreads[lang][0, -1] / (spreads[lang][0, -1] + limits.usual_docs)
+        bounds = np.maximum((own[:, 2] + ranges * (own[:, 2] - own[:, 0])) / STEPS, least)
+        parts = zip(found[lang], [*centres[lang], *bounds])
+        found[lang] = Reference(*[fixed + weight * (measured - fixed) for fixed, measured in parts])
+    return found
 
 
 def check_quality(
@@ -234,13 +268,12 @@ def check_quality(
         # One row for each reference, then one for each document.
         far = np.array([[distance(side, ref[i]) for i, side in enumerate(sides)] for ref in known.values()])
         own = np.array([place_of.get(name, -1) for name in lang])
-        chosen = np.where(own < 0, far[:, 0].argmin(axis=0), own)
+        chosen = np.where(own < 0, far[: len(USUAL_WORDS), 0].argmin(axis=0), own)
         found = far[chosen, :, np.arange(len(common))]
         bounds = np.array([ref[2:] for ref in known.values()])[chosen]
         return pd.DataFrame(np.hstack([found, bounds]), columns=["word_distance", "char_distance", "word_limit", "char_limit"])
 
-    far = compare("lang", "common", "classes") if known else F.lit(None).cast(f"struct<{fields.replace(' double', ':double')}>")
-    judged = measured.withColumn("far", far).select("*", "far.word_distance", "far.char_distance")
+    judged = measured.withColumn("far", compare("lang", "common", "classes")).select("*", "far.word_distance", "far.char_distance")
     odd_words = long_words & (F.col("word_distance") > F.col("far.word_limit"))
     odd_chars = long_chars & (F.col("char_distance") > F.col("far.char_limit"))
     kept = ~(F.col("base_failed") | F.coalesce(odd_words | odd_chars, F.lit(False)))

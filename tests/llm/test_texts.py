@@ -103,6 +103,10 @@ def test_rules_drop_what_diverges(spark, odd_docs):
     assert not any(kept[i] for i in (1030, 7, 8, 9, 12))
 
 
+#: Common words about as often as French has them, with its accents.
+FRENCH = "de la à le de les été et de la même des en de un déjà du une le la où est que de après pour qui très et au été sur la"
+
+
 def _sentences(seed: int, n: int, common: str = "the of and to in is that it was for on are as with be by at this from a") -> str:
     """Made-up words, with a common one after every five."""
     words, common = prose(seed, n).split(), common.split()
@@ -119,14 +123,25 @@ def test_rules_drop_long_word_lists(spark, odd_docs):
 
 
 def test_rules_compare_with_the_own_language(spark, odd_docs):
-    french = "le la les de des du et est une un pour que qui sur dans par pas ne en au"
-    # Made-up word lists stand for junk; the only documents of "xx" are junk.
-    texts = [("en", _sentences(i, 300 + i)) for i in range(40)] + [("fr", _sentences(i, 300 + i, french)) for i in range(40, 80)]
+    # Made-up word lists stand for junk.  Nothing is known of "xx" and "yy", so only counts matter there.
+    texts = [("en", _sentences(i, 300 + i)) for i in range(40)] + [("fr", _sentences(i, 300 + i, FRENCH)) for i in range(40, 80)]
     texts += [("xx", " | ".join(prose(i, 130).split())) for i in (100, 101)] + [("en", " | ".join(prose(102, 130).split()))]
-    texts += [(None, _sentences(103, 300, french)), ("yy", _sentences(104, 300)), ("en", _sentences(105, 300, french))]
+    texts += [(None, _sentences(103, 300, FRENCH)), ("yy", _sentences(104, 300)), ("en", _sentences(105, 300, FRENCH))]
     docs = spark.createDataFrame([(i, text, lang, *[None] * 4) for i, (lang, text) in enumerate(texts)], odd_docs.schema)
     kept = {r.doc_id: r.kept for r in quality_rules.check_quality(docs).collect()}
-    assert [i for i in range(len(texts)) if not kept[i]] == [80, 81, 82, 85]
+    assert [i for i in range(len(texts)) if not kept[i]] == [82, 85]
+
+
+def test_rules_judge_alike_in_small_and_large_tables(spark, odd_docs):
+    # Made-up texts: two with sentences, a keyword list, and one whose words carry symbols.
+    judged = [("en", _sentences(1, 300)), ("fr", _sentences(2, 300, FRENCH)), ("fr", " | ".join(prose(3, 130).split()))]
+    judged.append(("en", " ".join(f"{word}***" for word in prose(4, 200).split())))
+    for others in (0, 15, 25, 400):
+        texts = judged + [("fr", _sentences(i, 200 + i, FRENCH)) for i in range(10, 10 + others)]
+        docs = spark.createDataFrame([(i, text, lang, *[None] * 4) for i, (lang, text) in enumerate(texts)], odd_docs.schema)
+        kept = {r.doc_id: r.kept for r in quality_rules.check_quality(docs).collect()}
+        assert [kept[i] for i in range(4)] == [True, True, False, False]
+        assert all(kept[i] for i in range(4, len(texts)))
 
 
 def test_quality_model_generalises(spark, odd_docs, no_docs):
