@@ -3,9 +3,11 @@
 Pages of one host are made from a template.  Its tokens, elements at their place and
 texts at theirs, show in how they occur: tokens with the same count on every page
 form an equivalence class.  A class is valid when enough of the host's different
-articles have it and it holds elements as well as texts.  Texts of all valid classes
-belong to the template, such as "Share this page", wherever their place recurs; what
-remains are the slots that each page fills.
+articles have it and it holds elements as well as texts.  Valid classes nest by their
+pages: the outermost, found on every page, runs through the articles too, and its texts,
+such as "Share this page", belong to the template wherever their place recurs.  Inner
+classes give texts of the template around the articles only, so a paragraph that many
+articles share stays.  What remains are the slots that each page fills.
 
 Of the slots, those count that lie in the page's article, or anywhere if no element
 is marked as one, and not in menus, page headers, footers, sidebars, notices,
@@ -14,7 +16,8 @@ the longest article say nothing about that article.
 
 Defined results: a null or empty page has the empty text; hosts with few pages have
 no template; pages with equal article text count once for the template, so an article
-under many URLs stays; a null URL is a host.
+under many URLs stays; a null URL is a host.  Pages of any length are read whole, in time
+that grows with their length; elements nested over 100 deep share the place of the 100th.
 """
 
 from __future__ import annotations
@@ -34,15 +37,11 @@ from ranklake.llm.texts import column, from_texts, texts_of
 from ranklake.llm.url_filter import host_of
 from ranklake.session import stash
 
-#: Markup: comments, elements whose content is not text of the page, declarations, and tags.
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"""|<svg\b(?:[^'">]|"[^"]*"|'[^']*')*+>(?<=/>)"""  # closes itself
-    r"|<(script|style|noscript|template|title|textarea|iframe|svg|select|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]|"[^"]*"|'[^']*')*+)>""",
-    re.DOTALL | re.IGNORECASE,
-)
+#: Elements whose content is not text of the page.
+DROPPED = set("script style noscript template title textarea iframe svg select object".split())
+NAME = re.compile(r"/?([a-zA-Z][^\s/>]*)")
+#: What ends a tag, or begins a quoted value in it.
+IN_TAG = re.compile(r""">|=\s*(["'])""")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -54,16 +53,26 @@ INLINE = set(
 CLOSES = {name: {name} for name in "li dt dd tr td th option".split()}
 ASIDE = set("nav footer aside form button menu dialog head".split())
 #: Words in an element's class, id or role that mark it as beside the main text.
-ASIDE_NAMES = set(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "menu modal nav navbar navigation newsletter notice popup promo related share sidebar social sponsored "
-    "subscribe".split()
+ADVERTS = set("ad ads advert adverts advertisement banner promo sponsored".split())
+ASIDE_NAMES = ADVERTS | set(
+    "alert breadcrumb breadcrumbs comment comments consent cookie cookies discussion footer menu modal nav navbar "
+    "navigation newsletter notice notification popup related replies responses share sidebar social subscribe".split()
+)
+#: Words that may stand beside these in one name; with any other word, as in "related-work", it says nothing.
+BESIDE_NAMES = set(
+    "area articles aside bar block bottom box button buttons container form icons inner item items left links list "
+    "main media message outer page panel posts primary right secondary section sign signup site slot stories thread "
+    "top unit up widget widgets wrap wrapper".split()
 )
 MAIN = {"article", "main"}
 #: Elements whose names describe the page, not a part beside its main text.
 WHOLE = MAIN | {"html", "body"}
 
 
+#: Tokens of pages that leave a task together.
+TOKENS_AT_ONCE = 50_000
+
+
 class Named:
     """An element whose names mark it as beside the main text, and the nearest such element around it."""
 
@@ -90,9 +99,67 @@ class Block(NamedTuple):
     named: Named | None
 
 
+class Tag(NamedTuple):
+    """A tag, or a comment or dropped element without a name, and where it starts and ends."""
+
+    start: int
+    end: int
+    name: str = ""
+    closes: bool = False
+    attributes: str = ""
+
+
+def tags(page: str) -> Iterator[Tag]:
+    """The markup of a page in one pass, whatever it holds.
+
+    A tag that never ends is text, like a lone "<"; a comment or dropped element that
+    never ends takes the rest of the page.
+    """
+    last = {quote: page.rfind(quote) for quote in "\"'"}
+    at = page.find("<")
+    while at >= 0:
+        name = NAME.match(page, at + 1)
+        if page.startswith(("!", "?"), at + 1):
+            mark = "-->" if page.startswith("!--", at + 1) else ">"
+            end = page.find(mark, at + 2)
+            end = len(page) if end < 0 else end + len(mark)
+            yield Tag(at, end)
+        elif name:
+            found = IN_TAG.search(page, name.end())
+            while found and found[1]:
+                # A quote that is never closed is no quote.
+                closed = found.end() <= last[found[1]]
+                found = IN_TAG.search(page, page.find(found[1], found.end()) + 1 if closed else found.end())
+            if not found:
+                return
+            end, closes, word = found.end(), page[at + 1] == "/", name[1].lower()
+            if word in DROPPED and not closes:
+                if word != "svg" or page[end - 2] != "/":
+                    close = re.compile(rf"</{word}(?![^\s/>])[^>]*>?", re.IGNORECASE).search(page, end)
+                    end = close.end() if close else len(page)
+                yield Tag(at, end)
+            else:
+                yield Tag(at, end, word, closes, page[name.end() : end - 1])
+        else:
+            end = at + 1
+        at = page.find("<", end)
+
+
+def marked(attributes: str, inline: bool) -> bool:
+    """Whether an element's names mark it as beside the main text; a part of a line only as an advert."""
+    for found in NAMES.findall(attributes):
+        for name in "".join(found).lower().split():
+            words = {word for word in re.split(r"[^a-z]+", name) if word}
+            if words & (ADVERTS if inline else ASIDE_NAMES) and words <= ASIDE_NAMES | BESIDE_NAMES:
+                return True
+    return False
+
+
 def blocks(page: str) -> Iterator[Block]:
     """Each element and text block of a page."""
-    stack: list[tuple[str, str, Article | None, bool, Named | None]] = [("", "", None, False, None)]
+    # Of each open element: its name, place, article, whether it is aside, by name, and whether its text is hidden.
+    stack: list[tuple[str, str, Article | None, bool, Named | None, bool]] = [("", "", None, False, None, False)]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     at = 0
 
@@ -100,44 +167,45 @@ def blocks(page: str) -> Iterator[Block]:
         words = " ".join("".join(parts).split())
         parts.clear()
         if words:
-            _, place, *within = next(e for e in reversed(stack) if e[0] not in INLINE)
-            yield Block(place, words, *within)
-
-    for mark in MARKUP.finditer(page):
-        if mark.start() > at:
-            parts.append(html.unescape(page[at : mark.start()]))
-        at = mark.end()
-        name = (mark[3] or "").lower()
+            yield Block(stack[-1][1], words, *stack[-1][2:5])
+
+    def close(depth: int) -> None:
+        opened.subtract(entry[0] for entry in stack[depth:])
+        del stack[depth:]
+
+    for tag in tags(page):
+        if tag.start > at and not stack[-1][5]:
+            parts.append(html.unescape(page[at : tag.start]))
+        at, name = tag.end, tag.name
         if not name:
             continue
-        if name == "br":
-            parts.append(" ")
-        elif name in ("td", "th"):
+        inline = name in INLINE
+        if name in ("br", "td", "th"):
             parts.append(" ")
-        elif name not in INLINE:
+        elif not inline:
             yield from text_block()
         if name in VOID:
             continue
-        if mark[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), None)
-            if depth:
-                del stack[depth:]
+        if tag.closes:
+            if opened[name] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name))
             continue
-        if name not in INLINE:
+        if not inline:
             while stack[-1][0] in INLINE or stack[-1][0] == "p" or stack[-1][0] in CLOSES.get(name, ()):
-                stack.pop()
-        _, place, article, aside, named = stack[-1]
-        names = {w for found in NAMES.findall(mark[4]) for w in re.split(r"[^a-z0-9]+", "".join(found).lower())}
+                close(len(stack) - 1)
+        _, place, article, aside, named, hidden = stack[-1]
         if name in MAIN and (article is None or article.name == "main" and name == "article"):
             article = Article(name, named)
         aside = aside or name in ASIDE or name == "header" and article is None
-        if names & ASIDE_NAMES and name not in WHOLE:
-            named = Named(named)
-        if name not in INLINE:
+        if name not in WHOLE and marked(tag.attributes, inline):
+            named, hidden = (named, True) if inline else (Named(named), hidden)
+        if not inline:
             place = f"{place}/{name}" if len(stack) < 100 else place
             yield Block(place, "", article, aside, named)
-        stack.append((name, place, article, aside, named))
-    parts.append(html.unescape(page[at:]))
+        stack.append((name, place, article, aside, named, hidden))
+        opened[name] += 1
+    if not stack[-1][5]:
+        parts.append(html.unescape(page[at:]))
     yield from text_block()
 
 
@@ -168,40 +236,48 @@ def main_text(page: str, template: set[int]) -> str:
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each token of a page: whether it is an element, the page's article, and a hash of that and the token's count."""
+    """For each token of a page: whether it is an element and in an article, the page's article, and a hash of that and the token's count."""
+    schema = pa.schema(
+        [("host", pa.string()), ("token", pa.int64()), ("element", pa.bool_()), ("inside", pa.bool_()), ("article", pa.int64()), ("seen", pa.int64())]
+    )
     for batch in batches:
+        rows = []
         for host, page in zip(batch.column(0).to_pylist(), texts_of(batch.column(1))):
             found = list(blocks(page.decode()))
-            counts = Counter((block.place, block.text) for block in found)
+            counts = Counter((block.place, block.text, block.article is not None) for block in found)
             article = "\n\n".join(block.text for block in main_blocks(found)).encode("utf-8", "surrogatepass")
-            own = xxhash.xxh3_64_digest(article)
-            seen = [xxhash.xxh3_64_intdigest(own + str(count).encode()) - (1 << 63) for count in counts.values()]
-            arrays = [
-                pa.array([host] * len(counts), pa.string()),
-                pa.array([token(*key) for key in counts], pa.int64()),
-                pa.array([not text for _, text in counts], pa.bool_()),
-                pa.array([int.from_bytes(own, "big", signed=True)] * len(counts), pa.int64()),
-                pa.array(seen, pa.int64()),
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, ["host", "token", "element", "article", "seen"])
+            digest = xxhash.xxh3_64_digest(article)
+            own = int.from_bytes(digest, "big", signed=True)
+            for (place, text, inside), count in counts.items():
+                seen = xxhash.xxh3_64_intdigest(digest + str(count).encode()) - (1 << 63)
+                rows.append((host, token(place, text), not text, inside, own, seen))
+            if len(rows) >= TOKENS_AT_ONCE:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                rows = []
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
 def templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.5) -> DataFrame:
     """``host`` and ``template``, the tokens of its template's texts, from rows of ``host`` and ``html``."""
-    fields = "host string, token bigint, element boolean, article bigint, seen bigint"
+    fields = "host string, token bigint, element boolean, inside boolean, article bigint, seen bigint"
     seen = pages.select("host", "html").mapInArrow(_occurrences, fields)
     # One count stands for all pages with the same article.
-    once = seen.groupBy("host", "token", "element", "article").agg(F.min("seen").alias("seen"))
+    once = seen.groupBy("host", "token", "element", "article").agg(F.min("seen").alias("seen"), F.max("inside").alias("inside"))
     # The set of (article, count) pairs is a token's occurrence vector; its exclusive-or stands for it.
-    vectors = once.groupBy("host", "token", "element").agg(F.bit_xor("seen").alias("vector"), F.count("*").alias("pages"))
+    vectors = once.groupBy("host", "token", "element").agg(
+        F.bit_xor("seen").alias("vector"), F.count("*").alias("pages"), F.max("inside").alias("inside")
+    )
     vectors = stash(vectors.where(F.col("pages") >= min_pages), "html-vectors")
     hosts = vectors.groupBy("host").agg(F.max("pages").alias("of_pages"))
-    classes = vectors.groupBy("host", "vector").agg(
-        F.first("pages").alias("pages"),
+    # Classes nest by their pages.  The outermost, on every page, runs through the articles; inner ones frame them.
+    of_template = ~F.col("element") & (~F.col("inside") | (F.col("pages") == F.col("of_pages")))
+    classes = vectors.join(hosts, "host").groupBy("host", "vector").agg(
+        F.max(F.col("pages") >= min_share * F.col("of_pages")).alias("common"),
         F.bool_or("element").alias("framed"),
-        F.collect_set(F.when(~F.col("element"), F.col("token"))).alias("texts"),
+        F.collect_set(F.when(of_template, F.col("token"))).alias("texts"),
     )
-    valid = classes.join(hosts, "host").where(F.col("framed") & (F.col("pages") >= min_share * F.col("of_pages")))
+    valid = classes.where(F.col("framed") & F.col("common"))
     return valid.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template"))
 
 

@@ -1,6 +1,7 @@
 """Page text, archives and URL verdicts over small rows."""
 
 import hashlib
+import time
 
 import pytest
 
@@ -65,6 +66,40 @@ def test_text_after_a_self_closed_svg_stays():
     assert html_text.main_text(page, set()) == "One two\n\nthree\n\nfour"
 
 
+def test_paragraph_that_many_articles_share_stays(spark):
+    def page(i: int) -> str:
+        shared = "<section><p>The same story so far</p></section>" if i % 3 else ""
+        frame = "<ul><li>Most read</ul>" if i % 4 else ""
+        return f"<body>{frame}<article><p>{prose(i, 9)}</p>{shared}<div>Share this page</div></article></body>"
+
+    rows = [(i, f"https://a.example.org/{i}", page(i), "x", None) for i in range(24)]
+    found = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(rows, PAGE)).collect()}
+    assert found == {i: prose(i, 9) + "\n\nThe same story so far" * (i % 3 > 0) for i in range(24)}
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ('<p title="x>Hello</p>', "Hello"),
+        ("<title-card>Intro</title-card><p>Body text</p>", "Intro\n\nBody text"),
+        ('<article><section id="social-history"><p>Then</p></section><div class="related-work">Now</div></article>', "Then\n\nNow"),
+        ('<p>One <span class="advert">Buy now</span> two</p>', "One two"),
+        ('<p>One</p><div class="alert">Notice!</div><div id="responses">Nice</div><div class="related-posts">More</div>', "One"),
+        ("<p>1 < 2 <3<p>a <b unclosed", "1 < 2 <3\n\na <b unclosed"),
+        ("<p>One<!-- two<p>three", "One"),
+    ],
+)
+def test_markup_of_all_kinds(page, text):
+    assert html_text.main_text(page, set()) == text
+
+
+@pytest.mark.parametrize("part", ["a<", "<!", "<a ", "<p title='", "<b unclosed text ", "<!-- x", "</div>x"])
+def test_long_odd_pages_take_little_time(part):
+    start = time.perf_counter()
+    html_text.main_text("<p>" + part * (1_000_000 // len(part)), set())
+    assert time.perf_counter() - start < 5
+
+
 @pytest.fixture
 def archives(spark, tmp_path):
     return warc.Archives(spark, str(tmp_path / "archives"))
