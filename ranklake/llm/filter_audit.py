@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranklake.llm.texts import column
@@ -31,7 +31,7 @@ STEPS = """
 WITH RECURSIVE steps (prefix, step, bit, before, mask) AS (
     SELECT '', 0, 0, 0, mask FROM {masks}
     UNION ALL
-    SELECT concat(prefix, filters.name), step + 1, filters.bit, before | steps.bit, mask
+    SELECT /*+ BROADCAST(filters) */ concat(prefix, filters.name), step + 1, filters.bit, before | steps.bit, mask
     FROM steps JOIN {filters} AS filters ON ((before | steps.bit) & filters.bit) = 0
 )
 SELECT prefix, step, bit, mask,
@@ -46,7 +46,7 @@ ORDERS = """
 WITH RECURSIVE orders (filter_order, applied, step) AS (
     SELECT '', 0, 0
     UNION ALL
-    SELECT concat(filter_order, filters.name), applied | filters.bit, step + 1
+    SELECT /*+ BROADCAST(filters) */ concat(filter_order, filters.name), applied | filters.bit, step + 1
     FROM orders JOIN {filters} AS filters ON (applied & filters.bit) = 0
 )
 SELECT filter_order, cast(position AS int) AS step, left(filter_order, position) AS prefix
@@ -116,17 +116,20 @@ def audit(cells: DataFrame, filters: str = "ABCDE") -> DataFrame:
     of a mask stands for the i-th of the ``filters``, named by one letter each.
     """
     spark = cells.sparkSession
-    cells = stash(cells, "filter-cells")
-    names = spark.createDataFrame([(name, 1 << i) for i, name in enumerate(filters)], "name string, bit int")
-    masks = spark.range(1 << len(filters)).select(F.col("id").cast("int").alias("mask"))
-    steps = spark.sql(STEPS, masks=masks, filters=names)
+    n = len(filters)
+    names = spark.range(0, n, 1, 1).select(
+        F.substring(F.lit(filters), F.col("id").cast("int") + 1, F.lit(1)).alias("name"),
+        F.expr("shiftleft(1, int(id))").alias("bit"),
+    )
+    masks = spark.range(0, 1 << n, 1, 1).select(F.col("id").cast("int").alias("mask"))
     # Steps and orders are as many for any corpus, so they can be sent to all tasks.
-    met = cells.join(F.broadcast(steps), "mask")
+    steps = stash(spark.sql(STEPS, masks=masks, filters=names), "filter-steps")
+    orders = stash(spark.sql(ORDERS, filters=names, n=n), "filter-orders")
 
     def total(name: str, where: str) -> Column:
         return F.sum(F.when(F.col(where), F.col(name)).otherwise(0))
 
-    metrics = met.groupBy("part", "prefix", "bit").agg(
+    metrics = cells.join(F.broadcast(steps), "mask").groupBy("part", "prefix", "bit").agg(
         total("documents", "kept").alias("kept"),
         total("documents", "removed").alias("removed"),
         total("documents", "redundant").alias("redundant"),
@@ -134,13 +137,10 @@ def audit(cells: DataFrame, filters: str = "ABCDE") -> DataFrame:
         total("good", "removed").alias("good_lost"),
         total("toxic", "removed").alias("toxic_lost"),
     )
-    orders = spark.sql(ORDERS, filters=names, n=len(filters))
-    times = orders.groupBy("prefix").agg(F.count("*").alias("orders"))
-    shares = metrics.join(F.broadcast(times), "prefix").groupBy("part", "bit")
-    shares = shares.agg(F.sum(F.col("removed") * F.col("orders")).alias("shapley"))
-    found = metrics.join(shares, ["part", "bit"]).join(F.broadcast(orders), "prefix")
-    figures = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
-    return found.select("part", "filter_order", "step", *figures)
+    found = metrics.join(F.broadcast(orders), "prefix")
+    shapley = F.sum("removed").over(Window.partitionBy("part", "bit")).alias("shapley")
+    figures = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost"]
+    return found.select("part", "filter_order", "step", *figures, shapley)
 
 
 #: The same figures for single documents, order by order.
