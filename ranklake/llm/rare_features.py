@@ -146,15 +146,18 @@ def fingerprints_of(texts: Sequence[bytes], ranks: np.ndarray) -> list[str]:
     return [next(rest) if text else "" for text in texts]
 
 
-def fingerprint(
-    docs: DataFrame, keep: Sequence[str], ranks: list[int], text_col: str = "text", name: str = "fingerprint"
-) -> DataFrame:
-    """The ``keep`` columns of every row, and the fingerprint of its whole text as ``name``."""
+def fingerprint(docs: DataFrame, keep: Sequence[str], ranks: list[int], **names: str) -> DataFrame:
+    """The ``keep`` columns of every row, and a fingerprint of each whole text.
 
-    def compute(texts: list[bytes]) -> tuple[list[str]]:
-        return (fingerprints_of(texts, np.array(ranks, np.int64)),)
+    ``names`` are the fingerprints' names for the columns of texts, by default ``text="fingerprint"``.
+    """
+    first, *others = names = names or {"text": "fingerprint"}
 
-    return from_texts(docs, keep, text_col, f"`{name}` string", compute)
+    def compute(*columns: Sequence[bytes | str | None]) -> list[list[str]]:
+        texts = [[text.encode() if isinstance(text, str) else text or b"" for text in column] for column in columns]
+        return [fingerprints_of(column, np.array(ranks, np.int64)) for column in texts]
+
+    return from_texts(docs, keep, first, ", ".join(f"`{name}` string" for name in names.values()), compute, others)
 
 
 def alike(one: str, other: str) -> float:

@@ -5,7 +5,8 @@ Everything runs as DataFrame expressions and Spark's own machine learning.
 
 Defined results: a URL without ``://`` or a null one has an empty host and path,
 matches no rule, and is judged by the model like any other; a table of labelled
-URLs that is empty or has one class makes every verdict that class, or allow.
+URLs that is empty or has one class makes every verdict that class, or allow.  URLs of
+any length are judged whole, in time that grows with their length.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,15 +59,14 @@ def rule_for(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
-def character_grams(host: Column, path: Column, sizes: tuple[int, ...] = (3, 4)) -> Column:
-    """The n-grams of host and path, with a mark at both ends and between them."""
-    letters = F.split(F.concat(F.lit("^"), host, F.lit(" "), path, F.lit("$")), "")
-
-    def grams(n: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(letters) - n + 1, F.lit(1)))
-        return F.transform(starts, lambda at: F.array_join(F.slice(letters, at, F.lit(n)), ""))
-
-    return F.concat(*[grams(n) for n in sizes])
+def with_grams(urls: DataFrame, sizes: tuple[int, ...] = (3, 4)) -> DataFrame:
+    """``urls`` with ``grams``, the n-grams of ``host`` and ``path`` with a mark at both ends and between them."""
+    marked = F.concat(F.lit("^"), F.col("host"), F.lit(" "), F.col("path"), F.lit("$"))
+    grams = urls.withColumn("letters", F.split(marked, ""))
+    for n in sizes:
+        grams = NGram(n=n, inputCol="letters", outputCol=f"grams_{n}").transform(grams)
+    columns = [f"grams_{n}" for n in sizes]
+    return grams.withColumn("grams", F.concat(*columns)).drop("letters", *columns)
 
 
 def train(labelled: DataFrame, max_urls: int = 10_000, n_features: int = 1 << 14) -> tuple[object | None, str]:
@@ -76,10 +76,8 @@ def train(labelled: DataFrame, max_urls: int = 10_000, n_features: int = 1 << 14
     """
     known = labelled.where("url is not null and verdict in ('allow', 'block')").select("url", "verdict").distinct()
     drawn = known.orderBy(F.xxhash64("url"), "url", "verdict").limit(max_urls)
-    rows = drawn.select(
-        character_grams(host_of(F.col("url")), path_of(F.col("url"))).alias("grams"),
-        (F.col("verdict") == "block").cast("double").alias("label"),
-    ).persist()
+    parts = drawn.select("verdict", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    rows = with_grams(parts).select("grams", (F.col("verdict") == "block").cast("double").alias("label")).persist()
     counts = {row[0]: row[1] for row in rows.groupBy("label").count().collect()}
     model = None
     if len(counts) == 2:
@@ -110,7 +108,7 @@ def judge(
     model, fallback = train(labelled)
     verdict = F.lit(fallback)
     if model is not None:
-        ruled = model.transform(ruled.withColumn("grams", character_grams(F.col("host"), F.col("path"))))
+        ruled = model.transform(with_grams(ruled))
         verdict = F.when(F.col("blocked") == 1, "block").otherwise("allow")
     return ruled.select(
         "page_id",

@@ -45,6 +45,8 @@ RECORD = (
 #: Records closer than this are read together, in ranges that start within this many bytes.
 MAX_GAP = 1 << 16
 RANGE_BYTES = 1 << 23
+#: Bytes of archives that a task reads.
+TASK_BYTES = 1 << 25
 #: A task starts a new archive beyond this size.
 ARCHIVE_BYTES = 1 << 30
 
@@ -165,7 +167,10 @@ class Archives:
         numbered = selected.select("file", "offset", "length", starts.cast("int").alias("starts"))
         numbered = numbered.withColumn("range", F.sum("starts").over(by_place))
         places = F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("places")
-        ranges = numbered.groupBy("file", "range").agg(places).repartition("file", "range").select("file", "places")
+        # The tasks follow from the bytes to read, as the index itself is small.
+        total = selected.agg(F.sum("length")).first()[0] or 0
+        tasks = max(self.spark.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
+        ranges = numbered.groupBy("file", "range").agg(places).repartition(tasks, "file", "range").select("file", "places")
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             store, folder = fs.FileSystem.from_uri(root)

@@ -44,6 +44,7 @@ def test_round_trip(codec, library, odd_docs):
     coded = codec.decode(codec.encode(odd_docs, ["doc_id", "text", "id"]))
     rows = coded.collect()
     assert len(rows) == odd_docs.count()
+    assert sorted(map(str, codec.encode(odd_docs, ["doc_id", "text", "id"], decoded=True).collect())) == sorted(map(str, rows))
     for row in rows:
         assert row.ids == library.encode_ordinary(row.text or "")
         assert bytes(row.decoded) == (row.text or "").encode()

@@ -154,3 +154,12 @@ def test_rules_and_model(spark):
         assert (found[i].host, found[i].path, found[i].rule) == (host, path, rule)
         assert found[i].verdict == verdict if verdict else found[i].verdict in ("allow", "block")
     assert (found[90].verdict, found[91].verdict) == ("block", "allow")
+
+
+def test_very_long_urls_are_judged(spark):
+    rows = [(i, f"http://h{i}.com/{'x' * 100_000 * (i % 2)}", *[None] * 3) for i in range(4)]
+    labelled = spark.createDataFrame([("http://a.com/x", "block"), ("http://b.com/", "allow")], "url string, verdict string")
+    start = time.perf_counter()
+    found = url_filter.judge(spark.createDataFrame(rows, PAGE), [], labelled).collect()
+    assert time.perf_counter() - start < 30
+    assert {len(r.path) for r in found} == {1, 100_001}
