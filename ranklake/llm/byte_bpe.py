@@ -17,7 +17,7 @@ import heapq
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import regex
@@ -37,7 +37,7 @@ COARSE = rf" ?[^{BLANKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+"
 MASK = (1 << 64) - 1
 MIX = 0x9E3779B97F4A7C15
 #: Encoded strings that a Python worker remembers of each kind, and the longest of them in characters.
-REMEMBERED = 300_000
+REMEMBERED = 250_000
 REMEMBERED_CHARS = 40
 
 
@@ -167,19 +167,27 @@ class ByteBPE:
     def _ids_of(self, word: str) -> bytes:
         return array("i", self.encode_word(word.encode())).tobytes()
 
-    def encode(self, docs: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
-        """The ``keep`` columns of every row, and the ``ids`` of its whole text."""
+    def decode_ids(self, ids: Iterable[int]) -> bytes:
+        """The bytes that ids stand for."""
+        return b"".join(map(self.tokens.__getitem__, ids))
+
+    def encode(self, docs: DataFrame, keep: list[str], text_col: str = "text", decoded: bool = False) -> DataFrame:
+        """The ``keep`` columns of every row, and the ``ids`` of its whole text.
+
+        With ``decoded`` the ids are decoded again in the same pass, as by ``decode``.
+        """
         # A broadcast value is loaded once by each Python worker, so the codec kept in it serves later tasks too.
         shared = docs.sparkSession.sparkContext.broadcast({"tokens": self.tokens})
 
-        def compute(texts: list[bytes]) -> tuple[list[np.ndarray]]:
+        def compute(texts: list[bytes]) -> list[list]:
             state = shared.value
             if "codec" not in state:
                 state["codec"] = ByteBPE(state["tokens"])
-            encode = state["codec"].encode_text
-            return ([encode(text.decode()) for text in texts],)
+            codec = state["codec"]
+            ids = [codec.encode_text(text.decode()) for text in texts]
+            return [ids, [codec.decode_ids(own.tolist()) for own in ids]] if decoded else [ids]
 
-        return from_texts(docs, keep, text_col, "ids array<int>", compute)
+        return from_texts(docs, keep, text_col, "ids array<int>" + ", decoded binary" * decoded, compute)
 
     def decode(self, encoded: DataFrame, ids_col: str = "ids") -> DataFrame:
         """``encoded`` with ``decoded``, the bytes that its ids stand for."""

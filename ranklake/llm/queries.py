@@ -65,8 +65,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes every text, decodes it again, and reports lengths and digests of both."""
-    codec = ByteBPE.from_folder()
-    coded = codec.decode(codec.encode(_table(spark, data_dir, "documents"), ["doc_id"]))
+    coded = ByteBPE.from_folder().encode(_table(spark, data_dir, "documents"), ["doc_id"], decoded=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return coded.select(
         "doc_id",
