@@ -192,6 +192,15 @@ class Feeds:
             F.when(F.col("failed"), F.lit(0)).otherwise(F.col("items_kept")).cast("long").alias("rows"),
         )
 
+    def recovered(self) -> DataFrame:
+        """Kept items of failed list-days, normalised as far as they go, with ``fault``, the field that an item lacks."""
+        mapped = normalize_sql()
+        no_title = "named_struct('romaji', string(null), 'english', string(null), 'native', string(null))"
+        mapped["title"] = f"coalesce({mapped['title']}, {no_title})"
+        failed = self.kept.where(F.col("failed"))
+        columns = [F.expr(mapped[name]).alias(name) for name in ("id", "title", "averageScore", "genres")]
+        return failed.select(*RUN_KEYS, "ranking", *columns, F.col("invalid_field").alias("fault"))
+
     def rows(self, with_source: bool = True, eligible_only: bool = False) -> DataFrame:
         """Normalised rows of non-failed list-days (of list-days usable in both feeds, if asked)."""
         good = self._kept().where(~F.col("failed"))

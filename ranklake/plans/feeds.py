@@ -134,6 +134,19 @@ def feed_items_quarantine(spark: SparkSession, data_dir: str, root: str | None =
     return _quarantined(spark, data_dir, root).select(*RUN_KEYS, "ranking", "run_id", "field", "item")
 
 
+def recover_failed_feeds(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """What is left of the list-days that a page fault or faulty items made fail, every item in its place.
+
+    With a lake ``root`` each landed list-day's earlier recovery is also replaced there,
+    apart from the regular snapshots.
+    """
+    recovered = feeds(spark, data_dir).recovered()
+    if root is not None:
+        recovered = stash(recovered, "recovered-items")
+        lake.write_recovered(recovered, root, read_feed_pages(spark, data_dir).select(*RUN_KEYS).distinct())
+    return recovered
+
+
 def eligible_rows(spark: SparkSession, data_dir: str, last_day: str | None = None) -> DataFrame:
     """Rows of both feeds for list-days usable in both (up to ``last_day``), materialised once.
 

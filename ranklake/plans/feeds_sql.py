@@ -119,8 +119,8 @@ status AS (
     FROM stop_report s
     LEFT JOIN bad_runs b USING (source, list, day, run_id)
 ),
-feed AS (
-    SELECT c.source, c.list, c.day,
+mapped AS (
+    SELECT c.source, c.list, c.day, s.failed, c.invalid_field AS fault,
            CASE WHEN c.source = 'MAL' THEN (c.item ->> '$.mal_id')::BIGINT ELSE (c.item ->> '$.id')::BIGINT END AS id,
            CASE WHEN c.source = 'MAL' THEN
                 {'romaji': c.item ->> '$.title',
@@ -139,8 +139,8 @@ feed AS (
            c.ranking::BIGINT AS ranking
     FROM checked c
     JOIN status s USING (source, list, day, run_id)
-    WHERE NOT s.failed
-)
+),
+feed AS (SELECT * EXCLUDE (failed, fault) FROM mapped WHERE NOT failed)
 """
 
 INGEST_REST_FEED = KEPT_ITEMS_CTE + """
@@ -179,6 +179,13 @@ SELECT source, list, day, ranking::BIGINT AS ranking,
 FROM checked WHERE invalid_field IS NOT NULL
 """
 
+RECOVER_FAILED_FEEDS = KEPT_ITEMS_CTE + """
+SELECT source, list, day, ranking, id,
+       coalesce(title, {'romaji': NULL::VARCHAR, 'english': NULL::VARCHAR, 'native': NULL::VARCHAR}) AS title,
+       averageScore, genres, fault
+FROM mapped WHERE failed
+"""
+
 # The usage table: full outer join per eligible list-day, then the fills.
 COMBINED_CTE = KEPT_ITEMS_CTE + """
 , eligible AS (

@@ -193,6 +193,11 @@ def write_invalid_items(invalid: DataFrame, root: str, covered: DataFrame | None
     write_partitions(invalid.select(*cols), zone_path(root, "quarantine", "items"), ["day"], "json", covered)
 
 
+def write_recovered(recovered: DataFrame, root: str, covered: DataFrame | None = None) -> None:
+    """What is left of failed list-days, apart from the regular feeds."""
+    write_partitions(recovered, zone_path(root, "formatted", "recovered"), FEED_PARTS, covered=covered)
+
+
 def write_usage_counts(usage: DataFrame, root: str, covered: DataFrame | None = None) -> None:
     """Row count of every written usage list-day."""
     counts = usage.groupBy("list", "day").agg(F.count(F.lit(1)).alias("rows"))
