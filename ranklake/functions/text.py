@@ -1,4 +1,4 @@
-"""Text checks."""
+"""Text checks and comparison forms."""
 
 from __future__ import annotations
 
@@ -14,3 +14,11 @@ def blank_anomaly(text: Column) -> Column:
         | text.endswith(" ")
         | text.contains("  ")
     )
+
+
+def search_form(text: Column) -> Column:
+    """``text`` in lower case with single blanks and none at either end, for comparing names.
+
+    Blanks are U+0020 and the wide blank U+3000; each run of them becomes one U+0020.
+    """
+    return F.trim(F.regexp_replace(F.lower(text), "[ \u3000]+", " "))

@@ -27,10 +27,11 @@ def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     ids becomes one hub node joined to each of them, so links grow with ids,
     not with pairs; hubs count only when both feeds use the title.
     """
-    return _clusters(feed_rows(spark, data_dir).where(F.col("id").isNotNull()), read_catalogue(spark, data_dir))
+    return clusters_of(feed_rows(spark, data_dir).where(F.col("id").isNotNull()), read_catalogue(spark, data_dir))
 
 
-def _clusters(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+def clusters_of(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``title_clusters`` of feed rows with ids."""
     names = stash(rows.select("source", "id", F.col("title.romaji").alias("romaji")).distinct(), "title-names")
     nodes = names.select("source", "id").distinct()
     titled = names.where(F.col("romaji").isNotNull())
@@ -72,7 +73,7 @@ def title_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = feed_rows(spark, data_dir).where(F.col("id").isNotNull())
     rows = stash(rows.select("source", "id", "day", "list", "ranking", "title", "averageScore"), "title-rows")
-    clusters = _clusters(rows, read_catalogue(spark, data_dir)).drop("size")
+    clusters = clusters_of(rows, read_catalogue(spark, data_dir)).drop("size")
     order = F.struct(-F.unix_date(F.to_date("day", "yyyyMMdd")), "source", "list", "ranking")
 
     def first_known(value: Column) -> Column:

@@ -45,3 +45,21 @@ FROM p GROUP BY ALL
 """
 
 STREAM_RAW_TO_FORMATTED = RAW_TO_FORMATTED
+
+OVERDUE_FEEDS_STREAM = """
+WITH p AS (
+    SELECT *, CASE WHEN source = 'MAL' THEN '$.data' ELSE '$.data.Page.media' END AS item_path FROM feed_pages
+),
+landed AS (
+    SELECT list, day, source, min(fetched_at) AS landed_at FROM p
+    WHERE status = 200 AND CASE WHEN json_valid(body) THEN coalesce(json_array_length(body, item_path), 0) > 0 END
+    GROUP BY ALL
+),
+due AS (
+    SELECT a.list, a.day, b.source, a.landed_at AS waiting_since, a.landed_at + INTERVAL 24 HOUR AS due_at, l.landed_at
+    FROM landed a JOIN (VALUES ('MAL'), ('ANI')) b(source) ON a.source <> b.source
+    LEFT JOIN landed l ON l.list = a.list AND l.day = a.day AND l.source = b.source
+)
+SELECT * FROM due
+WHERE coalesce(landed_at, (SELECT max(fetched_at) FROM feed_pages)) > due_at
+"""
