@@ -28,6 +28,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Creates an empty marker file at ``path``."""
     fs, p = _fs(spark, path)

@@ -7,6 +7,7 @@ Layout under a lake root::
     formatted/status/day=<D>/                     Parquet, one row per list-day run
     usage/combined/list=<L>/day=<D>/              Parquet, combined rows
     index/state/v=<n>/                            Parquet, one row per document key
+    index/changes/v=<n>/                          Parquet, the keys that one load changed
     index/rejects/day=<D>/                        JSON Lines, rejected documents
     runs/load_counts/day=<D>/                     Parquet, documents accepted and rejected
     runs/completed/day=<D>                        marker of a finished day
@@ -15,7 +16,9 @@ Snapshot writes use dynamic partition overwrite: a rerun replaces exactly the
 partitions it covers and leaves other days alone.  A covered partition without
 rows gets a marker row, null in all but the partition columns, which readers
 drop; so an empty result replaces an older one, too.  The index state is never
-overwritten in place; each load writes the next version.
+overwritten in place: each load writes the next version, which holds only the keys
+that changed.  When these outgrow the last whole state, a new one is written, so the
+work of a load follows its own size and reading stays about as cheap as one scan.
 """
 
 from __future__ import annotations
@@ -31,6 +34,9 @@ from ranklake.sources import fs
 
 FEED_PARTS = ["source", "list", "day"]
 USAGE_PARTS = ["list", "day"]
+INDEX_KEY = ["index_name", "doc_id"]
+#: The changes since the last whole index state may grow to this share of its bytes.
+CHANGED_SHARE = 0.5
 
 
 def zone_path(root: str, zone: str, dataset: str) -> str:
@@ -118,31 +124,72 @@ def read_usage(spark: SparkSession, root: str, days: list[str] | None = None) ->
     return df if days is None else df.where(F.col("day").isin(days))
 
 
+def _version_path(root: str, dataset: str, version: int) -> str:
+    return os.path.join(zone_path(root, "index", dataset), f"v={version:06d}")
+
+
+def _versions(spark: SparkSession, root: str, dataset: str, complete: bool = True) -> list[int]:
+    names = fs.list_names(spark, zone_path(root, "index", dataset))
+    found = sorted(int(name[2:]) for name in names if name.startswith("v="))
+    return [v for v in found if not complete or fs.exists(spark, f"{_version_path(root, dataset, v)}/_SUCCESS")]
+
+
 def index_versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions of the index state, oldest first."""
-    base = zone_path(root, "index", "state")
-    out = []
-    for name in fs.list_names(spark, base):
-        if name.startswith("v=") and fs.exists(spark, os.path.join(base, name, "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    """Complete versions of the index state, whole or as changes, oldest first."""
+    return sorted({*_versions(spark, root, "state"), *_versions(spark, root, "changes")})
+
+
+def _next_version(spark: SparkSession, root: str) -> int:
+    """A number that no version has, not even one whose write was stopped."""
+    taken = _versions(spark, root, "state", complete=False) + _versions(spark, root, "changes", complete=False)
+    return max(taken, default=0) + 1
+
+
+def _last_whole(spark: SparkSession, root: str) -> tuple[str | None, list[str]]:
+    """Folders of the last whole index state and of the changes written since."""
+    whole = _versions(spark, root, "state")
+    if not whole:
+        return None, []
+    newer = [v for v in _versions(spark, root, "changes") if v > whole[-1]]
+    return _version_path(root, "state", whole[-1]), [_version_path(root, "changes", v) for v in newer]
 
 
 def read_index_state(spark: SparkSession, root: str) -> DataFrame | None:
     """The latest complete index state, or None before the first load."""
-    versions = index_versions(spark, root)
-    if not versions:
+    whole, newer = _last_whole(spark, root)
+    if whole is None:
         return None
-    path = os.path.join(zone_path(root, "index", "state"), f"v={versions[-1]:06d}")
-    return spark.read.parquet(path)
+    state = spark.read.parquet(whole)
+    if not newer:
+        return state
+    changes = spark.read.option("basePath", zone_path(root, "index", "changes")).parquet(*newer)
+    values = [c for c in state.columns if c not in INDEX_KEY]
+    latest = changes.groupBy(*INDEX_KEY).agg(F.max_by(F.struct(*values, "gone"), "v").alias("last"))
+    stay = latest.where(~F.col("last.gone")).select(*INDEX_KEY, *[F.col(f"last.{c}").alias(c) for c in values])
+    return state.join(latest, INDEX_KEY, "left_anti").select(*state.columns).unionByName(stay)
 
 
 def write_index_state(spark: SparkSession, state: DataFrame, root: str) -> int:
     """Writes ``state`` as the next index version and returns its number."""
-    versions = index_versions(spark, root)
-    nxt = (versions[-1] + 1) if versions else 1
-    state.write.mode("errorifexists").parquet(os.path.join(zone_path(root, "index", "state"), f"v={nxt:06d}"))
-    return nxt
+    version = _next_version(spark, root)
+    state.write.mode("errorifexists").parquet(_version_path(root, "state", version))
+    return version
+
+
+def write_index_changes(spark: SparkSession, before: DataFrame, after: DataFrame, root: str) -> int:
+    """Writes the next index version, in which the documents ``after`` replace those of ``before``.
+
+    Both hold the documents of the same keys; all other keys keep theirs.
+    """
+    gone = before.join(after, INDEX_KEY, "left_anti").select(*after.columns, F.lit(True).alias("gone"))
+    changes = after.withColumn("gone", F.lit(False)).unionByName(gone)
+    version = _next_version(spark, root)
+    changes.write.mode("errorifexists").parquet(_version_path(root, "changes", version))
+    whole, newer = _last_whole(spark, root)
+    if sum(fs.size(spark, path) for path in newer) > CHANGED_SHARE * fs.size(spark, whole):
+        # The same version once more, as a whole.
+        read_index_state(spark, root).write.mode("errorifexists").parquet(_version_path(root, "state", version))
+    return version
 
 
 def write_rejects(outcomes: DataFrame, root: str, covered: DataFrame | None = None) -> None:
