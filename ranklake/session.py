@@ -62,6 +62,12 @@ def scratch_root(spark: SparkSession, name: str) -> str:
     return path
 
 
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Has ``path``, a folder that this application wrote, deleted when the application ends."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jpath)
+
+
 def stash(df, name: str = "stash"):
     """Writes ``df`` as a Parquet table in the shared checkpoint folder and reads it back.
 
@@ -72,6 +78,5 @@ def stash(df, name: str = "stash"):
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
     df.write.parquet(path)
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jpath)
+    delete_on_exit(spark, path)
     return spark.read.parquet(path)
