@@ -7,7 +7,11 @@
 * ``filters``: for each shard of the keys, a cuckoo filter of the lines that enough
   documents hold.  It screens a document's lines, so only those that may be shared
   are looked up exactly.  Lines that become shared are inserted into their shard's
-  filter, lines that no longer are get deleted.
+  filter, lines that no longer are get deleted.  As shared lines grow in number, so
+  does that of the shards.
+
+A change counts once its filters, which are written last, are complete.  If it was
+stopped before, repeat it: it takes the place of what the stopped one left.
 
 Two lines are the same when equal without the blanks at both ends and without
 regard to the case of A-Z; a line's key is the 128-bit hash of that form.
@@ -23,16 +27,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.llm.cuckoo import CuckooFilter
 from ranklake.llm.texts import column, from_texts
-from ranklake.session import scratch_root
+from ranklake.session import delete_on_exit, scratch_root
 from ranklake.sources import fs
 
-#: A shard's lines are dealt over so many tasks, so a line held by very many documents doesn't meet in one.
+#: Shared lines of a shard, on average at most.
+SHARD_LINES = 50_000
+#: A shard's lines are dealt over at least so many tasks, so a line held by very many documents doesn't meet in one.
 SALTS = 16
+#: Lines that such a task screens, on average at most.
+TASK_LINES = 1_000_000
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -44,7 +52,10 @@ def line_key(line: bytes, min_chars: int) -> bytes | None:
 
 
 class LineIndex:
-    """The shared lines of a growing and shrinking set of documents, kept under ``path``."""
+    """The shared lines of a growing and shrinking set of documents, kept under ``path``.
+
+    ``shards`` is the least number of filters.
+    """
 
     def __init__(self, spark: SparkSession, path: str, min_docs: int = 3, min_chars: int = 20, shards: int = 64):
         self.spark, self.path = spark, path
@@ -102,51 +113,76 @@ class LineIndex:
         counted = held.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_id"))
         return counted.where(F.col("n_docs") >= self.min_docs)
 
+    def _table(self, name: str, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{name}/{version}")
+
     def _shared(self) -> DataFrame:
-        return self.spark.read.parquet(self._newest("shared"))
+        return self._table("shared", self._version())
 
-    def _newest(self, table: str) -> str | None:
-        """The folder of a table's last complete version."""
-        names = [n for n in fs.list_names(self.spark, f"{self.path}/{table}") if n.isdigit()]
-        done = [n for n in names if fs.exists(self.spark, f"{self.path}/{table}/{n}/_SUCCESS")]
-        return f"{self.path}/{table}/{max(done, key=int)}" if done else None
+    def _references(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/references").where(F.col("version") <= version)
+
+    def _version(self) -> int | None:
+        """The last complete change."""
+        names = [n for n in fs.list_names(self.spark, f"{self.path}/filters") if n.isdigit()]
+        done = [int(n) for n in names if fs.exists(self.spark, f"{self.path}/filters/{n}/_SUCCESS")]
+        return max(done, default=None)
 
     def _change(self, docs: DataFrame, id_col: str, text_col: str, change: int) -> None:
         """Appends the references, then brings the shared lines and the filters up to date."""
-        old, filters = self._newest("shared"), self._newest("filters")
-        version = int(old.rsplit("/", 1)[1]) + 1 if old else 0
+        old = self._version()
+        version = 0 if old is None else old + 1
         lines = self._lines(docs, id_col, text_col).withColumn("change", F.lit(change))
         lines.write.mode("overwrite").parquet(f"{self.path}/references/version={version}")
-        references = self.spark.read.parquet(f"{self.path}/references").where(F.col("version") <= version)
-        self._holders(references).write.mode("overwrite").parquet(f"{self.path}/shared/{version}")
-
-        shared = self._shared().select("key", F.lit(1).alias("change"))
-        if old:
-            shared = shared.unionByName(self.spark.read.parquet(old).select("key", F.lit(-1).alias("change")))
-        moved = shared.groupBy("key").agg(F.sum("change").alias("change")).where("change != 0")
-        rows = moved.select(self._shard("key"), "key", "change", F.lit(None).cast("binary").alias("cells"))
-        if filters:
+        references = self._references(version)
+        if old is None:
+            holders = self._holders(references)
+        else:
+            # Lines that the change does not touch keep their holders.
+            touched = references.where(F.col("version") == version).select("key")
+            holders = self._holders(references.join(touched, "key", "left_semi"))
+            holders = holders.unionByName(self._table("shared", old).join(touched, "key", "left_anti"))
+        holders.write.mode("overwrite").parquet(f"{self.path}/shared/{version}")
+
+        shards = self._shards(version)
+        moved = self._table("shared", version).select("key", F.lit(1).alias("change"))
+        extend = old is not None and self._shards(old) == shards
+        if extend:
+            moved = moved.unionByName(self._table("shared", old).select("key", F.lit(-1).alias("change")))
+            moved = moved.groupBy("key").agg(F.sum("change").alias("change")).where("change != 0")
+        rows = moved.select(_shard("key", shards), "key", F.col("change").cast("bigint"), F.lit(None).cast("binary").alias("cells"))
+        if extend:
             none = [F.lit(None).cast("binary").alias("key"), F.lit(None).cast("bigint").alias("change")]
-            rows = rows.unionByName(self.spark.read.parquet(filters).select("shard", *none, "cells"))
+            rows = rows.unionByName(self._table("filters", old).select("shard", *none, "cells"))
         updated = rows.repartition("shard").sortWithinPartitions("shard", F.col("cells").desc_nulls_last())
         updated = updated.mapInArrow(_update_filters, "shard int, cells binary")
         updated.write.mode("overwrite").parquet(f"{self.path}/filters/{version}")
 
-    def _shard(self, key: str):
-        return F.pmod(F.xxhash64(key), self.shards).cast("int").alias("shard")
+    def _shards(self, version: int) -> int:
+        """The number of filters of a version, doubled until its shared lines fit."""
+        shards, lines = self.shards, self._table("shared", version).count()
+        while lines > shards * SHARD_LINES:
+            shards *= 2
+        return shards
 
     def _screen(self, lines: DataFrame) -> DataFrame:
         """The lines that their shard's filter knows."""
-        filters = self.spark.read.parquet(self._newest("filters"))
-        salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+        version = self._version()
+        filters, shards = self._table("filters", version), self._shards(version)
+        n_salts = max(SALTS, self._references(version).count() // (shards * TASK_LINES))
+        salts = F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))).alias("salt")
         own = [F.lit(None).cast(lines.schema["doc_id"].dataType).alias("doc_id"), F.lit(None).cast("binary").alias("key")]
-        salt = F.pmod(F.xxhash64("doc_id"), SALTS).cast("int").alias("salt")
-        rows = lines.select(self._shard("key"), salt, "doc_id", "key", F.lit(None).cast("binary").alias("cells"))
+        salt = F.pmod(F.xxhash64("doc_id"), n_salts).cast("int").alias("salt")
+        rows = lines.select(_shard("key", shards), salt, "doc_id", "key", F.lit(None).cast("binary").alias("cells"))
         rows = rows.unionByName(filters.select("shard", salts, *own, "cells"))
         order = ["shard", "salt", F.col("cells").desc_nulls_last()]
         return rows.repartition("shard", "salt").sortWithinPartitions(*order).mapInArrow(_probe_filters, lines.schema)
 
 
+def _shard(key: str, shards: int) -> Column:
+    return F.pmod(F.xxhash64(key), shards).cast("int").alias("shard")
+
+
 def _by_shard(batches: Iterator[pa.RecordBatch], group: int) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Runs of rows that agree in the first ``group`` columns; a group may come in several runs."""
     for batch in batches:
@@ -197,4 +233,5 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -
     spark = docs.sparkSession
     index = LineIndex(spark, scratch_root(spark, "line-index"), min_docs, min_chars)
     index.insert(docs)
+    delete_on_exit(spark, index.path)
     return index.clean(docs)

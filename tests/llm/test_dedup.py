@@ -4,6 +4,7 @@ import hashlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
@@ -148,6 +149,25 @@ def test_lines_are_dropped_and_come_back_when_documents_go(spark, odd_docs, tmp_
     assert sorted(found, key=str) == _lines_expected([r for r in rows if r[0] not in (5, 6)])
 
 
+def test_line_index_grows_its_shards_and_repeats_a_stopped_change(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 4)
+    rows = [(i, "\n".join(f"line number {n} of many documents" for n in range(i % 4, 12, 1 + i % 2))) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    index = line_dedup.LineIndex(spark, str(tmp_path / "index"), min_docs=4, shards=1)
+    index.insert(docs.where("doc_id < 5"))
+
+    def stop(version):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(index, "_shards", stop)
+        index.insert(docs.where("doc_id >= 5"))
+    index.insert(docs.where("doc_id >= 5"))
+    assert index._shards(0) < index._shards(1)
+    found = [tuple(r) for r in index.clean(docs).collect()]
+    assert sorted(found, key=str) == _lines_expected(rows, min_docs=4)
+
+
 def test_cuckoo_filter_takes_and_returns_keys():
     keys = [hashlib.md5(b"%d" % i).digest() for i in range(6000)]
     table = CuckooFilter()
