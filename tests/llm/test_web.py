@@ -1,7 +1,9 @@
 """Page text, archives and URL verdicts over small rows."""
 
 import hashlib
+import random
 import time
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -43,6 +45,43 @@ def test_article_on_many_pages_of_a_host_stays(spark):
         assert found[i] == f"Title {max(i, 107)}\n\n{prose(max(i, 107), 9)}"
 
 
+def _template_expected(pages, min_pages=5, min_share=0.5):
+    """The template's texts at their places, from every token's whole occurrence vector."""
+    vectors, inside = defaultdict(set), set()
+    for page in pages:
+        found = list(html_text.blocks(page))
+        article = tuple(block.text for block in html_text.main_blocks(found))
+        for token, count in Counter((block.place, block.text) for block in found).items():
+            vectors[token].add((article, count))
+        inside |= {(block.place, block.text) for block in found if block.article}
+    classes, most = defaultdict(list), max(map(len, vectors.values()))
+    for token, vector in vectors.items():
+        if len(vector) >= max(min_pages, min_share * most):
+            classes[frozenset(vector)].append(token)
+    valid = [(len(vector), tokens) for vector, tokens in classes.items() if any(not text for _, text in tokens)]
+    return {t for pages, tokens in valid for t in tokens if t[1] and (t not in inside or pages == most)}
+
+
+def test_templates_equal_those_of_whole_occurrence_vectors(spark):
+    rng, rows, expected = random.Random(7), [], {}
+    for host in "abcd":
+        pages = []
+        for i in range(16):
+            # Parts that come and go together share a vector; those drawn alone rarely do.
+            framed, offer, shared = i % 4 > 0, rng.random() < 0.7, rng.random() < 0.8
+            pages.append(
+                "<body><div><p>Our site</div>" + "<section><p>Top stories<p>Weather</section>" * framed
+                + "<table><tr><td>Offer</table>" * offer + f"<article><h1>Title {host} {i}</h1><p>Share this page"
+                + "<p>A passage of many articles" * shared + f"<p>{prose(i, 3)}</article>" + "<ul><li>Imprint</ul>" * framed
+            )
+        pages += pages[:3]
+        rows += [(host, page) for page in pages]
+        expected[host] = {html_text.token(*token) for token in _template_expected(pages)}
+        assert len(expected[host]) >= 5
+    found = html_text.templates(spark.createDataFrame(rows, "host string, html string")).collect()
+    assert {r.host: set(r.template) for r in found} == expected
+
+
 def test_page_alone_keeps_its_texts():
     assert "Share this page" in html_text.main_text(_page(1), set())
 
