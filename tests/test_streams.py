@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ranklake import schemas
-from ranklake.plans import feeds, legacy, usage
+from ranklake.plans import feeds, legacy, streams, usage
 from ranklake.plans.params import resolve_run_ts
 from ranklake.streaming import pages as sp
 from ranklake.streaming import rawfiles as sr
@@ -148,3 +148,17 @@ def test_index_stream_replay_after_a_stop_between_its_writes(spark, tmp_path, mo
             stream.process(batch, 1)
     stream.process(batch, 1)
     assert _ids(stream.index_state()) == [("1", "20240601")]
+
+
+def _folder_of_pages(spark, folder):
+    """A landed table that is a folder with a file for each of two days."""
+    for rows in _page_per_day(spark):
+        rows.coalesce(1).write.mode("append").parquet(os.path.join(folder, "feed_pages.parquet"))
+    return folder
+
+
+def test_combined_stream_reads_a_table_of_many_files(spark, tmp_path):
+    tables = _folder_of_pages(spark, str(tmp_path))
+    expected = feeds.combine_ratings(spark, tables)
+    got = streams.stream_combine(spark, tables)
+    assert _bag(got, expected.columns) == _bag(expected, expected.columns) and got.count() == 4
