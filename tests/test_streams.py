@@ -162,3 +162,10 @@ def test_combined_stream_reads_a_table_of_many_files(spark, tmp_path):
     expected = feeds.combine_ratings(spark, tables)
     got = streams.stream_combine(spark, tables)
     assert _bag(got, expected.columns) == _bag(expected, expected.columns) and got.count() == 4
+
+
+def test_feed_stream_reads_a_table_of_many_files(spark, tmp_path):
+    tables = _folder_of_pages(spark, str(tmp_path))
+    expected = feeds.feed_rows(spark, tables)
+    got = streams.stream_ingest(spark, tables)
+    assert _bag(got, expected.columns) == _bag(expected, expected.columns) and got.count() == 6
