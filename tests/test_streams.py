@@ -169,3 +169,15 @@ def test_feed_stream_reads_a_table_of_many_files(spark, tmp_path):
     expected = feeds.feed_rows(spark, tables)
     got = streams.stream_ingest(spark, tables)
     assert _bag(got, expected.columns) == _bag(expected, expected.columns) and got.count() == 6
+
+
+def test_raw_file_stream_reads_a_table_of_many_files(spark, tmp_path):
+    # Made-up records of two days, one file each.
+    record = '[{"id": 1, "title": {"romaji": "A"}, "averageScore": 8.5, "genres": [], "ranking": 1}]'
+    for day in ("20240101", "20240102"):
+        row = (f"raw/MAL/top/day={day}/MAL_top.json", LATER, len(record), record)
+        files = spark.createDataFrame([row], "path string, modified_at timestamp, size_bytes bigint, content string")
+        files.write.mode("append").parquet(str(tmp_path / "raw_files.parquet"))
+    expected = legacy.raw_to_formatted(spark, str(tmp_path))
+    got = streams.stream_raw_to_formatted(spark, str(tmp_path))
+    assert _bag(got, expected.columns) == _bag(expected, expected.columns) and got.count() == 2
