@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     b = sub.add_parser("backfill", help="run every landed day not yet completed")
     b.add_argument("--tables", required=True)
     b.add_argument("--root", required=True)
-    b.add_argument("--days-per-batch", type=int, default=60)
+    b.add_argument("--days-per-batch", type=int, default=60, help="least days per batch; batches grow with the days done")
     b.add_argument("--run-ts")
     j = sub.add_parser("job", help="run one job and write its result as Parquet")
     j.add_argument("name")

@@ -146,3 +146,19 @@ def test_late_runs_count_days_in_utc(spark, tmp_path):
         assert reports.late_runs(spark, str(tmp_path)).count() == 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_partitions_are_written_by_more_than_one_task(spark, tmp_path):
+    lake.write_partitions(spark.range(40).withColumn("part", F.col("id") % 20), str(tmp_path / "table"), ["part"])
+    files = [f.name for f in (tmp_path / "table").glob("part=*/part-*.parquet")]
+    assert len(files) == 20
+    assert len({name.split("-")[1] for name in files}) > 1
+
+
+def test_backfill_batches_grow_with_the_days_completed(spark, tmp_path, monkeypatch):
+    pages = [page("MAL", 1, rest_body([rest_item(1, "A")]), day=f"2024060{d}") for d in range(1, 10)]
+    tables, batches = write_tables(spark, str(tmp_path), pages), []
+    monkeypatch.setattr(daily, "run_days", lambda spark, pages, snapshot, days, *more: batches.append(days))
+    daily.backfill(spark, tables, str(tmp_path / "lake"), days_per_batch=2)
+    assert [len(days) for days in batches] == [2, 2, 4, 1]
+    assert sum(batches, []) == [f"2024060{d}" for d in range(1, 10)]
